@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from closewise.functions.frames import materialize
 from closewise.operators import headers as H
+from closewise.operators import receipts as RC
 from closewise.operators import reconcile as R
+from closewise.operators import rules as DQ
+from closewise.operators import scorecards as SC
 from closewise.operators import routing
 from closewise.operators import sales as S
 from closewise.settings import Settings
 from closewise.sources import ledger as L
+from closewise.sources import lookups as LK
 from closewise.sources import statements as ST
 from closewise.sources.tables import Inputs
 
@@ -182,3 +186,113 @@ class Batch:
     @cached_property
     def recon_summary(self) -> DataFrame:
         return R.summary(self.items, self.merged_close, self.ledger_companies, self.s)
+
+    # ---- validation ---------------------------------------------------------
+    @cached_property
+    def receipt_files(self) -> DataFrame:
+        """Files whose validate route has layout 'receipt', any status."""
+        return self.manifest_of("validate").filter(F.col("layout") == routing.RECEIPT)
+
+    @cached_property
+    def validated_files(self) -> DataFrame:
+        """Ids of files with validate status ok."""
+        return self.manifest_of("validate").filter(F.col("status") == "ok").select("file_id")
+
+    @cached_property
+    def expected_headers(self) -> list[str]:
+        return H.expected_headers(self.inputs.column_map)
+
+    @cached_property
+    def receipt_headers(self) -> DataFrame:
+        return self.headers.filter((F.col("pipeline") == "validate") & (F.col("layout") == routing.RECEIPT))
+
+    @cached_property
+    def receipt_spec(self) -> DataFrame:
+        return materialize(H.receipt_spec(self.receipt_headers, self.inputs.column_map, self.expected_headers))
+
+    @cached_property
+    def file_columns(self) -> DataFrame:
+        return H.file_columns(self.receipt_spec, self.receipt_headers, self.inputs.column_map)
+
+    @cached_property
+    def receipt_rows(self) -> DataFrame:
+        data = self.data.filter((F.col("pipeline") == "validate") & (F.col("layout") == routing.RECEIPT))
+        return RC.receipt_rows(data, self.receipt_spec)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return RC.conform_receipts(self.receipt_rows)
+
+    @cached_property
+    def receipt_counts(self) -> DataFrame:
+        return materialize(self.receipt_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")))
+
+    @cached_property
+    def lookup_columns(self) -> DataFrame:
+        return materialize(LK.lookup_columns(self.rows, LK.lookup_sheets(self.inputs.inbox_files)))
+
+    @cached_property
+    def product_lookup(self) -> DataFrame:
+        return LK.product_lookup(self.rows, self.lookup_columns)
+
+    @cached_property
+    def lookup_files(self) -> DataFrame:
+        return self.lookup_columns.select("file_id").distinct()
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        return DQ.checks(self.receipt_rows, min(self.s.close_periods), self.s.close_end)
+
+    @cached_property
+    def rule_counts(self) -> DataFrame:
+        return materialize(DQ.per_file(self.checks))
+
+    @cached_property
+    def findings_parts(self) -> dict[int, DataFrame]:
+        parts = {1: DQ.unmapped_products(self.receipt_rows, self.product_lookup, self.lookup_files),
+                 2: DQ.unknown_insurers(self.receipt_rows, self.inputs.insurers),
+                 4: DQ.missing_columns(self.receipt_spec),
+                 5: DQ.numeric_types(self.receipt_rows),
+                 15: DQ.bad_dates(self.checks),
+                 17: DQ.duplicates(self.checks)}
+        for rule, df in zip((6, 7, 8, 9, 10, 11, 13, 18, 19, 20), DQ.count_rules(self.rule_counts, self.checks)):
+            parts[rule] = df
+        return dict(sorted(parts.items()))
+
+    @cached_property
+    def findings_full(self) -> DataFrame:
+        return materialize(DQ.findings(list(self.findings_parts.values())))
+
+    def rule_findings(self, rule: int) -> DataFrame:
+        return self.findings_full.filter(F.col("rule") == rule).select(*DQ.FINDING_COLUMNS)
+
+    @cached_property
+    def findings(self) -> DataFrame:
+        return self.findings_full.select("file_id", "id", "rule", "bucket", "severity", "field", "n", "samples",
+                                         "auto_fixable", "detail")
+
+    @cached_property
+    def violations(self) -> DataFrame:
+        period_files = self.findings_full.filter(F.col("rule") == 20).select("file_id")
+        return DQ.violations(self.checks, DQ.duplicate_groups(self.checks), period_files)
+
+    @cached_property
+    def tax_classes(self) -> DataFrame:
+        from closewise.functions.taxid import classify
+        t = self.receipt_rows.select("file_id", F.col("row_no").cast("int").alias("row_no"), "tax_id",
+                                     classify(F.col("tax_id")).alias("c"))
+        return t.select("file_id", "row_no", "tax_id", "c.cleaned", F.col("c.class").alias("class"),
+                        "c.suggestion")
+
+    @cached_property
+    def file_scorecard(self) -> DataFrame:
+        return materialize(SC.file_scorecard(self.validated_files, self.receipt_counts, self.receipt_spec,
+                                             self.findings_full, self.lookup_files, self.violations))
+
+    @cached_property
+    def batch_scorecard(self) -> DataFrame:
+        return SC.batch_scorecard(self.receipt_files, self.file_scorecard)
+
+    @cached_property
+    def finding_digest(self) -> DataFrame:
+        return SC.finding_digest(self.validated_files, self.findings_full)
