@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closewise.functions.frames import let
+
 # Standard forms: ISO date with an optional time, or day/month/year.
 ISO = "yyyy-MM-dd[ HH:mm:ss]"
 DMY = "d/M/yyyy"
@@ -22,14 +24,14 @@ def parse_date(c: Column) -> Column:
 
     Pass a column reference (not a large expression): the value is used twice.
     """
-    return F.coalesce(F.try_to_timestamp(c, F.lit(ISO)),
-                      F.when(c.rlike(_DMY_SHAPE), F.try_to_timestamp(c, F.lit(DMY))))
+    return let(c, lambda v: F.coalesce(F.try_to_timestamp(v, F.lit(ISO)),
+                                       F.when(v.rlike(_DMY_SHAPE), F.try_to_timestamp(v, F.lit(DMY)))))
 
 
 def parse_fallback_date(c: Column) -> Column:
     """The date repair's formats, first fit wins: d-M-yyyy, yyyy/M/d, d.M.yyyy, M/d/yyyy."""
-    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(fmt)))
-                        for fmt, shape in FALLBACK_FORMATS])
+    return let(c, lambda v: F.coalesce(*[F.when(v.rlike(shape), F.try_to_timestamp(v, F.lit(fmt)))
+                                         for fmt, shape in FALLBACK_FORMATS]))
 
 
 def month_start(ts: Column) -> Column:

@@ -42,3 +42,12 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def let(value, body):
+    """Evaluate `value` once and pass it to `body` (a Column function), inside one expression.
+
+    Spark has no local binding in expressions; a one-element array and a lambda
+    give one, so an intermediate used many times is not copied into the plan.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closewise.functions.frames import let
 from closewise.functions.text import strip
 
 MONEY = "decimal(18,4)"
@@ -17,8 +18,7 @@ THOUSANDS = r"^-?[1-9][0-9]{0,2}(\.[0-9]{3})+(,[0-9]+)?$"
 
 def plain_decimal(c: Column) -> Column:
     """Plain decimal text (edge spaces ignored) as decimal(18,4); anything else is null."""
-    t = strip(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(MONEY))
+    return let(strip(c), lambda t: F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(MONEY)))
 
 
 def amount_or_zero(c: Column) -> Column:

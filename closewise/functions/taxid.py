@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closewise.functions.frames import let
+
 # Check letters of Spanish personal tax ids, indexed by n mod 23.
 LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 # First letters of company tax ids (CIF).
@@ -42,9 +44,7 @@ def _letter(n: Column) -> Column:
     return F.substr(F.lit(LETTERS), F.pmod(n, F.lit(23)) + 1, F.lit(1))
 
 
-def classify(tax_id: Column) -> Column:
-    """struct<cleaned, class, suggestion> for a raw tax-id cell."""
-    s = cleaned(tax_id)
+def _classify(tax_id: Column, s: Column) -> Column:
     n_len = F.length(s)
     last = F.substring(s, -1, 1)
     body = F.substr(s, F.lit(1), n_len - 1)
@@ -69,10 +69,19 @@ def classify(tax_id: Column) -> Column:
         .when(s.rlike("^[A-Z].*[A-Z]$"), F.lit(TWO_LETTERS))
         .otherwise(F.lit(UNKNOWN))
     )
-    suggestion = (
-        F.when(cls == NO_LETTER, F.concat(s, _letter(s.try_cast("bigint"))))
-        .when(cls == WRONG_LETTER, F.concat(body, _letter(nif_n)))
-        .when(cls == NIE_LETTER, F.concat(body, _letter(nie_n)))
-    )
-    return F.struct(F.when(tax_id.isNotNull(), s).alias("cleaned"), cls.alias("class"),
-                    suggestion.alias("suggestion"))
+
+    def with_class(c: Column) -> Column:
+        suggestion = (
+            F.when(c == NO_LETTER, F.concat(s, _letter(s.try_cast("bigint"))))
+            .when(c == WRONG_LETTER, F.concat(body, _letter(nif_n)))
+            .when(c == NIE_LETTER, F.concat(body, _letter(nie_n)))
+        )
+        return F.struct(F.when(tax_id.isNotNull(), s).alias("cleaned"), c.alias("class"),
+                        suggestion.alias("suggestion"))
+
+    return let(cls, with_class)
+
+
+def classify(tax_id: Column) -> Column:
+    """struct<cleaned, class, suggestion> for a raw tax-id cell."""
+    return let(tax_id, lambda t: let(cleaned(t), lambda s: _classify(t, s)))

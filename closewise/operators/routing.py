@@ -36,7 +36,7 @@ def route_files(inbox_files: DataFrame, file_routes: DataFrame) -> DataFrame:
              .dropDuplicates(["pipeline", "rule_order"]))
     # The distinct pattern lengths are bounded by the longest pattern, a few dozen at most.
     lengths = sorted(r[0] for r in rules.select(F.length("gram")).distinct().collect() if r[0] is not None)
-    grams = inbox_files.select("file_id", F.explode(_substrings(F.upper("file_name"), lengths)).alias("gram"))
+    grams = inbox_files.select("file_id", F.explode_outer(_substrings(F.upper("file_name"), lengths)).alias("gram"))
     hits = grams.join(rules, "gram")
     won = (hits.groupBy("file_id", "pipeline")
            .agg(F.min_by(F.struct("rule_order", "layout", "company_id", "sheet", "header_row",

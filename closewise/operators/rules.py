@@ -149,7 +149,8 @@ def count_rules(agg: DataFrame, ck: DataFrame) -> list[DataFrame]:
     inv_samples = (invalid.groupBy("file_id")
                    .agg(F.slice(F.transform(F.array_sort(F.collect_list(F.struct(order.alias("o"), "example"))),
                                             lambda s: s["example"]), 1, 5).alias("samples")))
-    thousands = ck.select("file_id", "row_no", "cells", F.explode("thousand_pos").alias("pos"))
+    thousands = (ck.select("file_id", "row_no", "cells", F.explode_outer("thousand_pos").alias("pos"))
+                 .filter(F.col("pos").isNotNull()))
     th_samples = _top(thousands.select("file_id", "row_no", "pos", cell(F.col("cells"), F.col("pos")).alias("v")),
                       ["file_id"], ["row_no", "pos"], 5, "v")
     both = lambda *cols: a.filter(" AND ".join(f"has_{c}" for c in cols))
@@ -170,7 +171,8 @@ def count_rules(agg: DataFrame, ck: DataFrame) -> list[DataFrame]:
 
 def bad_dates(ck: DataFrame) -> DataFrame:
     """Rule 15: per file and date column, unreadable cells and the 5 first examples."""
-    cells = (ck.select("file_id", "row_no", "cells", "names", "date_check", F.explode("bad_date_pos").alias("pos"))
+    cells = (ck.select("file_id", "row_no", "cells", "names", "date_check",
+                       F.explode_outer("bad_date_pos").alias("pos")).filter(F.col("pos").isNotNull())
              .select("file_id", "row_no", "pos", cell(F.col("cells"), F.col("pos")).alias("v"),
                      F.try_element_at("names", F.col("pos") + 1).alias("name"),
                      F.array_position("date_check", F.col("pos")).alias("rank")))
@@ -273,8 +275,9 @@ def violations(ck: DataFrame, dup_groups: DataFrame, period_files: DataFrame) ->
         entry(13, "commission", has("premium", "commission") & fl("f13"), F.col("commission")),
         entry(18, "cancel_date", has("billing_date", "cancel_date") & fl("f18"), F.col("cancel_date")),
     )).alias("v"))
-    rows = base.select("file_id", "row_no", F.explode("v").alias("v")).select("file_id", "row_no", "v.*")
-    dates = (ck.select("file_id", "row_no", "cells", "names", F.explode("bad_date_pos").alias("pos"))
+    rows = (base.select("file_id", "row_no", F.inline_outer("v")).filter(F.col("rule").isNotNull()))
+    dates = (ck.select("file_id", "row_no", "cells", "names", F.explode_outer("bad_date_pos").alias("pos"))
+             .filter(F.col("pos").isNotNull())
              .select("file_id", "row_no", F.lit(15).alias("rule"),
                      F.try_element_at("names", F.col("pos") + 1).alias("field"),
                      cell(F.col("cells"), F.col("pos")).alias("value"), F.lit(None).cast("string").alias("suggestion")))

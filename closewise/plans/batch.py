@@ -13,8 +13,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.functions.frames import materialize
+from closewise.functions.frames import materialize, union_all
+from closewise.operators import audit as A
 from closewise.operators import headers as H
+from closewise.operators import notices as N
+from closewise.operators import profile as P
+from closewise.operators import repair as RP
+from closewise.operators import snapshots as SN
 from closewise.operators import receipts as RC
 from closewise.operators import reconcile as R
 from closewise.operators import rules as DQ
@@ -296,3 +301,94 @@ class Batch:
     @cached_property
     def finding_digest(self) -> DataFrame:
         return SC.finding_digest(self.validated_files, self.findings_full)
+
+    # ---- repair -------------------------------------------------------------------
+    @cached_property
+    def repair(self) -> DataFrame:
+        return RP.repair(self.receipt_rows, self.s.placeholder_tax_id)
+
+    @cached_property
+    def repaired_receipts(self) -> DataFrame:
+        return RP.repaired_receipts(self.repair)
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        return RP.changes(self.repair)
+
+    @cached_property
+    def repair_summary(self) -> DataFrame:
+        return materialize(RP.repair_summary(self.changes, self.receipt_counts))
+
+    @cached_property
+    def correction_summary(self) -> DataFrame:
+        ok = self.receipt_files.filter(F.col("status") == "ok").select("file_id")
+        return RP.correction_summary(ok, self.receipt_counts, self.changes)
+
+    # ---- notices --------------------------------------------------------------------
+    @cached_property
+    def manual_findings(self) -> DataFrame:
+        return N.select_manual(self.findings_full)
+
+    @cached_property
+    def brokers(self) -> DataFrame:
+        return N.brokers(self.validated_files, self.inputs.inbox_files, self.manifest_of("validate"),
+                         self.inputs.companies)
+
+    @cached_property
+    def notices(self) -> DataFrame:
+        return materialize(N.render(self.brokers, self.manual_findings))
+
+    # ---- snapshots and profiles -------------------------------------------------------
+    @cached_property
+    def snapshot_pairs(self) -> DataFrame:
+        return SN.pair_snapshots(self.manifest_of("validate"), self.inputs.inbox_files)
+
+    @cached_property
+    def snapshot_issues(self) -> DataFrame:
+        return SN.compare_snapshots(self.snapshot_pairs, SN.snapshot_totals(self.receipt_rows))
+
+    @cached_property
+    def source_profile(self) -> DataFrame:
+        return P.profile_sources(self.inputs.inbox_files, self.rows, self.manifest_of("reconcile"),
+                                 self.inputs.companies)
+
+    @cached_property
+    def resends(self) -> DataFrame:
+        m = self.manifest.filter(F.col("pipeline") == "reconcile")
+        return P.compare_resends(self.inputs.inbox_files, m)
+
+    @cached_property
+    def ingest_manifest(self) -> DataFrame:
+        return P.ingest_manifest(self.manifest_of("reconcile"), self.conform_sales, self.commissions,
+                                 (*routing.SALES_LAYOUTS, routing.STATEMENT))
+
+    # ---- audits ---------------------------------------------------------------------
+    @cached_property
+    def reconciliation_checks(self) -> DataFrame:
+        it, s = self.items, self.s
+        m = self.manifest_of("reconcile")
+        parts = [A.failed_sources(m),
+                 A.empty_sources(m, self.conform_sales, self.close_periods, s.empty_sources_limit),
+                 A.has_items(it), A.no_ledger(it), A.ledger_only(it, self.ledger_companies),
+                 A.similar_companies(it), A.pct_consistency(it), A.status_consistency(it, s),
+                 A.outliers(it, s), A.control_total(it, self.recon_summary, s),
+                 A.periods(it, self.close_periods), A.company_periods(it, self.close_periods)]
+        return materialize(union_all(parts))
+
+    @cached_property
+    def validation_checks(self) -> DataFrame:
+        s = self.s
+        sc = self.file_scorecard
+        volume = A.correction_volume(sc, self.repair_summary)
+        repaired_counts = self.repaired_receipts.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        needing = self.brokers.join(self.manual_findings.select("file_id").distinct(), "file_id")
+        parts = [A.failed_validation(self.receipt_files), A.record_volume(sc, s),
+                 A.finding_totals(self.batch_scorecard, sc), A.rule_coverage(self.findings_full, s),
+                 A.rows_preserved(sc, repaired_counts, volume), volume,
+                 A.notice_coverage(needing, self.notices), A.notice_content(self.notices)]
+        return materialize(union_all(parts))
+
+    @cached_property
+    def all_checks(self) -> DataFrame:
+        return self.reconciliation_checks.unionByName(self.validation_checks)
+
