@@ -39,7 +39,11 @@ def materialize(df: DataFrame) -> DataFrame:
     it is persisted.  Either way later plans see a leaf instead of the whole
     sub-plan.
     """
-    if checkpoint_dir(df.sparkSession):
+    import os
+    mode = os.environ.get("CLOSEWISE_MATERIALIZE", "checkpoint")
+    if mode == "none":
+        return df
+    if mode == "checkpoint" and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist()
 
