@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closewise.functions.frames import small
 from closewise.functions.text import cell
 from closewise.operators.headers import RECEIPT_FIELDS, RECEIPT_GROUPS
 
@@ -17,7 +18,7 @@ SPEC_COLUMNS = ["names", "n_columns", *RECEIPT_GROUPS, "missing_expected", "pos_
 
 def receipt_rows(data: DataFrame, spec: DataFrame) -> DataFrame:
     """Data rows of receipt files joined to their file's header spec, with raw fields projected."""
-    j = data.select("file_id", "row_no", "cells", "cell_types").join(spec.drop("header"), "file_id", "left")
+    j = data.select("file_id", "row_no", "cells", "cell_types").join(small(spec).drop("header"), "file_id", "left")
     cells = F.col("cells")
     return j.select("file_id", "row_no", "cells", "cell_types",
                     *[F.col(f"pos_{f}") for f in RECEIPT_FIELDS],

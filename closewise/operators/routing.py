@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closewise.functions.frames import small
+
 PIPELINES = ("reconcile", "validate")
 SALES_LAYOUTS = ("L1", "L2", "L3", "L4", "L5", "L6", "L7")
 STATEMENT = "statement"
@@ -91,14 +93,14 @@ def data_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
     `rows` must already hold one row per (file_id, sheet, row_no).
     """
-    j = rows.join(sheets, ["file_id", "sheet"])
+    j = rows.join(small(sheets), ["file_id", "sheet"])
     hdr = F.coalesce(F.col("header_row"), F.lit(-1))
     return j.filter((F.col("row_no") > hdr) & nonempty(F.col("cells")))
 
 
 def header_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """The header row (row_no = header_row) of each routed data sheet."""
-    j = rows.join(sheets.filter(F.col("header_row").isNotNull()), ["file_id", "sheet"])
+    j = rows.join(small(sheets).filter(F.col("header_row").isNotNull()), ["file_id", "sheet"])
     return j.filter(F.col("row_no") == F.col("header_row")).select(
         "file_id", "pipeline", "layout", "sheet", F.col("cells").alias("header"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise.functions.dates import month_start, parse_date
+from closewise.functions.frames import small
 from closewise.functions.numbers import MONEY, amount_or_zero
 from closewise.functions.text import cell, strip
 
@@ -31,7 +32,7 @@ def _cells_at(cells: Column, entries: Column) -> Column:
 
 def with_spec(rows: DataFrame, spec: DataFrame) -> DataFrame:
     """Sales data rows joined to their file's column positions."""
-    return rows.select("file_id", "row_no", "cells", "layout").join(spec.drop("layout"), "file_id", "left")
+    return rows.select("file_id", "row_no", "cells", "layout").join(small(spec).drop("layout"), "file_id", "left")
 
 
 def period_rules(sales: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def period_of(v: Column, kind: Column, default_year: int) -> Column:
 
 def derive_period(sales: DataFrame, rules: DataFrame, default_year: int) -> DataFrame:
     """(file_id, row_no, source, period) for every sales data row."""
-    j = (sales.select("file_id", "row_no", "cells").join(rules, "file_id", "left")
+    j = (sales.select("file_id", "row_no", "cells").join(small(rules), "file_id", "left")
          .select("file_id", "row_no", "period_kind", "period_header",
                  period_value(F.col("cells"), F.col("period_pos")).alias("_pv")))
     return j.select("file_id", "row_no", F.col("period_header").alias("source"),
@@ -93,7 +94,7 @@ def derive_period(sales: DataFrame, rules: DataFrame, default_year: int) -> Data
 def measures(sales: DataFrame, rules: DataFrame, default_year: int) -> DataFrame:
     """Row-level income, ceded, company code and period of every sales data row."""
     cells = F.col("cells")
-    raw = sales.join(rules, "file_id", "left").select(
+    raw = sales.join(small(rules), "file_id", "left").select(
         "file_id", "row_no", "layout", "period_kind",
         _cells_at(cells, F.col("income")).alias("_inc"),
         _cells_at(cells, F.col("ceded")).alias("_ced"),
@@ -128,7 +129,7 @@ def route_companies(manifest_reconcile: DataFrame, companies: DataFrame) -> Data
 
 def conform_sales(m: DataFrame, codes: DataFrame, file_company: DataFrame) -> DataFrame:
     """(file_id, row_no, priority, company, period, income, ceded); rows without company or period dropped."""
-    j = (m.join(codes, "code", "left").join(file_company, "file_id", "left"))
+    j = (m.join(codes, "code", "left").join(small(file_company), "file_id", "left"))
     company = F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
     return (j.select("file_id", "row_no", F.col("priority").cast("int").alias("priority"),
                      company.alias("company"), "period", "income", "ceded")

@@ -72,7 +72,7 @@ class Batch:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return routing.data_sheets(self.manifest_raw)
+        return materialize(routing.data_sheets(self.manifest_raw))
 
     @cached_property
     def data(self) -> DataFrame:
