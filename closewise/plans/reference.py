@@ -19,8 +19,13 @@ def _read(name: str) -> str:
         return f.read()
 
 
+def _block(name: str) -> str:
+    lines = [ln for ln in _read(name).splitlines() if not ln.startswith("--")]
+    return "\n".join(lines).strip() + ","
+
+
 def _expand(text: str) -> str:
-    return _WITH.sub(lambda m: _expand(_read(m.group(1))).strip() + ",", text)
+    return _WITH.sub(lambda m: _block(m.group(1)), text)
 
 
 def reference_queries() -> dict[str, str]:
