@@ -55,3 +55,12 @@ def ingest_manifest(reconcile_manifest: DataFrame, sales_rows: DataFrame, commis
                     F.when(ok, F.coalesce("n_receipts", F.lit(0))).otherwise(0).cast("bigint").alias("n_receipts"),
                     F.coalesce("periods", F.array().cast("array<date>")).alias("periods"),
                     F.coalesce("companies", F.array().cast("array<string>")).alias("companies"))
+
+
+def compare_row_counts(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts of two tables side by side per key (both sides tagged, unioned, counted once)."""
+    tagged = (a.select(*keys, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select(*keys, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    return (tagged.groupBy(*keys)
+            .agg(F.sum("_a").cast("bigint").alias("rows_a"), F.sum("_b").cast("bigint").alias("rows_b"))
+            .withColumn("same", F.col("rows_a") == F.col("rows_b")))

@@ -186,3 +186,16 @@ def labels(it: DataFrame, s: Settings) -> DataFrame:
             .when(F.col("account_class") == "623", ACCOUNT_LABELS["623"]))
     return it.select("id", label.alias("period_label"), acct.alias("account_label"),
                      (F.col("id") <= s.preview_items).alias("in_preview"))
+
+
+def ledger_without_statistics(ledger: DataFrame, merged: DataFrame, s: Settings) -> DataFrame:
+    """Ledger totals (company, month, class) for which no sales file reports any commission.
+
+    These keys give no reconciliation item, so they are listed on their own.
+    """
+    stats = merged.select("company", "period", F.explode(F.array(
+        F.struct(F.lit(s.income_class).alias("account_class"), F.col("income").alias("v")),
+        F.struct(F.lit(s.ceded_class).alias("account_class"), F.col("ceded").alias("v")))).alias("u"))
+    keys = stats.select("company", "period", "u.account_class").distinct()
+    missing = ledger.join(keys, ["company", "period", "account_class"], "left_anti")
+    return missing.select("company", "period", "account_class", round2(F.col("total")).alias("total"), "n_lines")

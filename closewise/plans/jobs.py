@@ -424,3 +424,17 @@ def export_results_json(spark, folder):
     docs = p.write(docs, "documents")
     X.write_documents(docs, p.path("json"))
     return docs
+
+
+def compare_row_counts(spark, folder):
+    """Receipts per file before and after repair; every file must keep its rows."""
+    from closewise.operators.profile import compare_row_counts as counts
+    b = _batch(spark, folder)
+    return counts(b.receipts, b.repaired_receipts, ["file_id"]).withColumnRenamed("rows_a", "rows_conformed") \
+        .withColumnRenamed("rows_b", "rows_repaired")
+
+
+def ledger_without_statistics(spark, folder):
+    """Ledger balances of the close that no sales file reports, so no item shows them."""
+    b = _batch(spark, folder)
+    return R.ledger_without_statistics(b.ledger_close, b.merged_close, b.s)
