@@ -40,10 +40,13 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each word of the text, in order; A-Z are read as a-z."""
+def word_hashes(text: str | None, apart: np.ndarray = _WHITE) -> np.ndarray:
+    """A hash for each word of the text, in order; A-Z are read as a-z.
+
+    `apart` flags the bytes that part words: ASCII white space, if nothing else is given.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
-    inside = ~_WHITE[data]
+    inside = ~apart[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     up, down = _POWERS.to(len(data) + 1)
