@@ -32,43 +32,14 @@ def checkpoint_dir(spark) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Materialise a small shared intermediate (one row per file, company or month).
+    """Compute a shared intermediate once (one row per file, company or month).
 
     With a checkpoint folder configured it is checkpointed there, cutting the
     lineage so a lost executor never recomputes the scans behind it; otherwise
     it is persisted.  Either way later plans see a leaf instead of the whole
     sub-plan.
     """
-    if checkpoint_dir(df.sparkSession):
-        # Persist while checkpointing so the rows are computed once, not once to
-        # count and again to write.
-        held = df.persist()
-        n = held.count()
-        out = held.checkpoint(eager=True)
-        held.unpersist()
-    else:
-        out = df.persist()
-        n = out.count()
-    _ROWS[id(out)] = (out, n)
-    return out
-
-
-_ROWS: dict = {}
-BROADCAST_ROWS = "spark.closewise.broadcastRows"
-
-
-def small(df: DataFrame) -> DataFrame:
-    """`df` with a broadcast hint when its materialised row count is within the bound.
-
-    The bound is the session setting spark.closewise.broadcastRows (default
-    100000).  Unmeasured or larger tables are left to the planner (sort-merge or
-    shuffled hash join, with adaptive execution).
-    """
-    entry = _ROWS.get(id(df))
-    if entry is None or entry[0] is not df:
-        return df
-    limit = int(df.sparkSession.conf.get(BROADCAST_ROWS, "100000"))
-    return F.broadcast(df) if entry[1] <= limit else df
+    return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) else df.persist()
 
 
 def let(value, body):

@@ -13,7 +13,7 @@ MONEY2 = "decimal(18,2)"
 # Plain decimal text: optional minus, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # Amount typed as text with thousands dots and an optional decimal comma, e.g. 1.234,56.
-THOUSANDS = r"^-?[1-9][0-9]{0,2}(\.[0-9]{3})+(,[0-9]+)?$"
+THOUSANDS = r"^-?[1-9][0-9]{0,2}(\.[0-9]{3})+(,[0-9]+)?\z"
 
 
 def plain_decimal(c: Column) -> Column:

@@ -80,8 +80,9 @@ def checks(rows: DataFrame, close_start, close_end) -> DataFrame:
     p, c = F.col("premium_n"), F.col("commission_n")
     start, end = F.lit(close_start), F.lit(close_end)
     out_of_period = (F.col("billing_ts").isNull() | (F.col("billing_ts") < start) | (F.col("billing_ts") >= end))
-    dur_ok = F.col("duration_t").rlike("^[0-9]+$") & \
-        F.col("duration_t").try_cast("int").isin(*INSTALMENTS)
+    # A number too long to be an int is no instalment count either.
+    dur_ok = F.coalesce(F.col("duration_t").rlike("^[0-9]+$") &
+                        F.col("duration_t").try_cast("int").isin(*INSTALMENTS), F.lit(False))
     return x.select(
         "*",
         thousand_pos.alias("thousand_pos"),

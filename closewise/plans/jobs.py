@@ -1,4 +1,4 @@
-"""Jobs of the close, one per published result.  Each takes (spark, folder).
+"""Jobs of the close, one per published result.  Each takes (spark, folder) and, if wanted, the settings of the close.
 
 `folder` holds the landed input tables as Parquet (see closewise.sources.tables).
 Jobs that publish tables write them under a fresh run folder inside the output
@@ -8,6 +8,7 @@ checkpoint folder) and return the published table read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -21,8 +22,10 @@ from closewise.operators import export as X
 from closewise.operators import reconcile as R
 from closewise.operators import repair as RP
 from closewise.plans.batch import Batch
+from closewise.settings import Settings
 
 OUTPUT_CONF = "spark.closewise.outputDir"
+PIECES = 16     # that the rows of one partition of a published table are dealt into
 
 
 def output_root(spark: SparkSession) -> str:
@@ -54,154 +57,163 @@ class Publisher:
         return os.path.join(self.base, name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        if partition_by and "row_no" in df.columns:
+            # Few files per partition, and several tasks for a large one.
+            df = df.repartition(*partition_by, F.pmod(F.hash("row_no"), F.lit(PIECES)))
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        back = self.spark.read.parquet(self.path(name))
+        # The written schema also holds for a table without rows.
+        back = self.spark.read.schema(df.schema).parquet(self.path(name))
         return back.select(*df.columns)
 
 
-def _batch(spark: SparkSession, folder: str) -> Batch:
-    return Batch.load(spark, folder)
+def _batch(spark: SparkSession, folder: str, settings: Settings | None = None) -> Batch:
+    return Batch.load(spark, folder, settings)
 
 
 # ---- routing and landing ------------------------------------------------------------
 
-def build_manifest(spark, folder):
+def build_manifest(spark, folder, settings=None):
     """Route every file for both pipelines; layout, company, data sheet, header row, rows, status."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     return Publisher(spark).write(b.manifest, "manifest", ["pipeline"])
 
 
-def conform_receipts(spark, folder):
+def conform_receipts(spark, folder, settings=None):
     """Every data row of a receipt file as one receipt of raw canonical fields."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
     p.write(b.manifest, "manifest", ["pipeline"])
     p.write(b.file_columns, "file_columns")
     return p.write(b.receipts, "receipts", ["file_id"])
 
 
-def file_columns(spark, folder):
+def file_columns(spark, folder, settings=None):
     """Each validated file's header columns and the receipt fields they feed."""
-    return _batch(spark, folder).file_columns
+    return _batch(spark, folder, settings).file_columns
 
 
-def load_product_lookup(spark, folder):
+def load_product_lookup(spark, folder, settings=None):
     """Each workbook's product to business-line lookup from its mapping sheet."""
-    return _batch(spark, folder).product_lookup
+    return _batch(spark, folder, settings).product_lookup
 
 
-def sample_rows(spark, folder):
+def sample_rows(spark, folder, settings=None):
     """The first five data rows of every receipt file."""
     from closewise.operators.receipts import sample_rows as top
-    return top(_batch(spark, folder).receipt_rows)
+    return top(_batch(spark, folder, settings).receipt_rows)
 
 
-def profile_sources(spark, folder):
+def profile_sources(spark, folder, settings=None):
     """Size, sheets, first-sheet shape and routed company of every uploaded file."""
-    return _batch(spark, folder).source_profile
+    return _batch(spark, folder, settings).source_profile
 
 
-def compare_resends(spark, folder):
+def compare_resends(spark, folder, settings=None):
     """Data-row counts of files uploaded twice under one name."""
-    return _batch(spark, folder).resends
+    return _batch(spark, folder, settings).resends
 
 
 # ---- reconciliation --------------------------------------------------------------------
 
-def scan_ledger(spark, folder):
+def scan_ledger(spark, folder, settings=None):
     """Typed ledger lines of every month sheet of the ledger workbooks."""
-    return _batch(spark, folder).ledger_lines
+    return _batch(spark, folder, settings).ledger_lines
 
 
-def ledger_totals(spark, folder):
+def ledger_totals(spark, folder, settings=None):
     """Ledger commission totals per company, month and account class, with sub-accounts."""
-    return _batch(spark, folder).ledger_totals
+    return _batch(spark, folder, settings).ledger_totals
 
 
-def extract_statement_amounts(spark, folder):
+def extract_statement_amounts(spark, folder, settings=None):
     """January and February commission income read from PDF statement text."""
-    return _batch(spark, folder).statement_amounts
+    return _batch(spark, folder, settings).statement_amounts
 
 
-def derive_period(spark, folder):
+def derive_period(spark, folder, settings=None):
     """The accounting month of every sales row by its file's month rule."""
-    return _batch(spark, folder).derive_period
+    return _batch(spark, folder, settings).derive_period
 
 
-def conform_sales(spark, folder):
+def conform_sales(spark, folder, settings=None):
     """Every sales row of the seven layouts as company, month, income and ceded commission."""
-    return _batch(spark, folder).conform_sales
+    return _batch(spark, folder, settings).conform_sales
 
 
-def unmapped_company_codes(spark, folder):
+def unmapped_company_codes(spark, folder, settings=None):
     """Consolidated-file company codes matching no company, with the rows each drops."""
-    return _batch(spark, folder).unmapped_codes
+    return _batch(spark, folder, settings).unmapped_codes
 
 
-def aggregate_commissions(spark, folder):
+def aggregate_commissions(spark, folder, settings=None):
     """Income, ceded commission and receipts per sales file, company and month."""
-    return _batch(spark, folder).commissions
+    return _batch(spark, folder, settings).commissions
 
 
-def source_precedence(spark, folder):
+def source_precedence(spark, folder, settings=None):
     """Commission rows left after individual files override the consolidated file."""
-    return _batch(spark, folder).kept_commissions
+    return _batch(spark, folder, settings).kept_commissions
 
 
-def merged_commissions(spark, folder):
+def merged_commissions(spark, folder, settings=None):
     """One commission figure per company and month."""
-    return _batch(spark, folder).merged
+    return _batch(spark, folder, settings).merged
 
 
-def ingest_manifest(spark, folder):
+def ingest_manifest(spark, folder, settings=None):
     """Per sales file: status, receipts extracted, months and companies found."""
-    return _batch(spark, folder).ingest_manifest
+    return _batch(spark, folder, settings).ingest_manifest
 
 
 def _require_statistics(b: Batch) -> None:
-    if not b.commissions.take(1):
-        raise RuntimeError("no sales statistics were extracted from any file")
+    if not b.merged_close.take(1):
+        raise RuntimeError("no sales statistics of the close were extracted from any file")
 
 
-def reconcile_commissions(spark, folder):
+def reconcile_commissions(spark, folder, settings=None):
     """The month-end close: graded and explained items per company, month and class."""
-    b = _batch(spark, folder)
-    _require_statistics(b)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
-    p.write(b.manifest, "manifest", ["pipeline"])
+    p.write(b.manifest, "manifest", ["pipeline"])     # first, as it tells why there may be no statistics
+    _require_statistics(b)
     return p.write(b.items, "recon_items")
 
 
-def reconcile_summary(spark, folder):
+def reconcile_chosen_months(spark, folder, months=(dt.date(2025, 11, 1), dt.date(2025, 12, 1))):
+    """The close of the given months (first days), by default November and December 2025."""
+    return reconcile_commissions(spark, folder, Settings(close_periods=tuple(months)))
+
+
+def reconcile_summary(spark, folder, settings=None):
     """One-row summary of the close."""
-    return _batch(spark, folder).recon_summary
+    return _batch(spark, folder, settings).recon_summary
 
 
-def explain_variance(spark, folder):
+def explain_variance(spark, folder, settings=None):
     """Reason code and explanation of every reconciliation item."""
-    return R.explain_variance(_batch(spark, folder).items_full)
+    return R.explain_variance(_batch(spark, folder, settings).items_full)
 
 
-def recon_labels(spark, folder):
+def recon_labels(spark, folder, settings=None):
     """Month and account labels of the items and the six-item preview."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     return R.labels(b.items, b.s)
 
 
-def reconcile_all_periods(spark, folder):
+def reconcile_all_periods(spark, folder, settings=None):
     """The reconciliation over every month in the data."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     _require_statistics(b)
     items = b.items_all_periods_full.select(*R.ITEM_COLUMNS)
     return Publisher(spark).write(items, "recon_items_all_periods", ["period"])
 
 
-def reconcile_logged(spark, folder):
+def reconcile_logged(spark, folder, settings=None):
     """The close with its source profile, audit and digest; returns the item preview."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     _require_statistics(b)
     p = Publisher(spark)
     items = p.write(b.items, "recon_items")
@@ -216,37 +228,38 @@ def reconcile_logged(spark, folder):
 
 # ---- validation --------------------------------------------------------------------------
 
-def validate_receipts(spark, folder):
+def validate_receipts(spark, folder, settings=None):
     """Findings of the whole rule catalogue for every receipt file."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
+    p.write(b.manifest, "manifest", ["pipeline"])
     p.write(b.violations, "violations", ["rule"])
     return p.write(b.findings, "findings")
 
 
-def rule_violations(spark, folder):
+def rule_violations(spark, folder, settings=None):
     """Every receipt breaking a row rule, with the offending value."""
-    return _batch(spark, folder).violations
+    return Publisher(spark).write(_batch(spark, folder, settings).violations, "violations", ["rule"])
 
 
-def classify_tax_ids(spark, folder):
+def classify_tax_ids(spark, folder, settings=None):
     """Every receipt's tax id classified, with the corrected id where one exists."""
-    return _batch(spark, folder).tax_classes
+    return _batch(spark, folder, settings).tax_classes
 
 
-def file_scorecard(spark, folder):
+def file_scorecard(spark, folder, settings=None):
     """Rows, columns, findings per bucket and share clean of every validated file."""
-    return _batch(spark, folder).file_scorecard
+    return _batch(spark, folder, settings).file_scorecard
 
 
-def batch_scorecard(spark, folder):
+def batch_scorecard(spark, folder, settings=None):
     """Totals of the file scorecards of the batch."""
-    return _batch(spark, folder).batch_scorecard
+    return _batch(spark, folder, settings).batch_scorecard
 
 
-def finding_digest(spark, folder):
+def finding_digest(spark, folder, settings=None):
     """Coded finding counts per validated file."""
-    return _batch(spark, folder).finding_digest
+    return _batch(spark, folder, settings).finding_digest
 
 
 def _named(job, name: str, doc: str):
@@ -256,8 +269,8 @@ def _named(job, name: str, doc: str):
 
 
 def _rule(rule: int):
-    def job(spark, folder):
-        return _batch(spark, folder).rule_findings(rule)
+    def job(spark, folder, settings=None):
+        return _batch(spark, folder, settings).rule_findings(rule)
     return _named(job, f"rule_{rule}", f"Findings of catalogue rule {rule} in every receipt file.")
 
 
@@ -279,9 +292,9 @@ dq_whitespace = _rule(19)
 dq_out_of_period = _rule(20)
 
 
-def validate_logged(spark, folder):
+def validate_logged(spark, folder, settings=None):
     """Validation with scorecards, source profile, audit and digest; returns the finding digest."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
     p.write(b.findings, "findings")
     p.write(b.file_scorecard, "file_scorecards")
@@ -293,21 +306,21 @@ def validate_logged(spark, folder):
     return b.finding_digest
 
 
-def pair_snapshots(spark, folder):
+def pair_snapshots(spark, folder, settings=None):
     """Each cumulative snapshot paired with the previous month's."""
-    return _batch(spark, folder).snapshot_pairs
+    return _batch(spark, folder, settings).snapshot_pairs
 
 
-def compare_snapshots(spark, folder):
+def compare_snapshots(spark, folder, settings=None):
     """Snapshots that shrink or barely grow."""
-    return _batch(spark, folder).snapshot_issues
+    return _batch(spark, folder, settings).snapshot_issues
 
 
 # ---- repair and notices ----------------------------------------------------------------------
 
-def repair_receipts(spark, folder):
+def repair_receipts(spark, folder, settings=None):
     """Automatic repairs of every receipt file; applied and remaining counts per file and fix."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
     p.write(b.repaired_receipts, "repaired_receipts", ["file_id"])
     p.write(b.changes, "changes", ["fix"])
@@ -315,8 +328,8 @@ def repair_receipts(spark, folder):
 
 
 def _fix(name: str):
-    def job(spark, folder):
-        return RP.fix_rows(_batch(spark, folder).changes, name)
+    def job(spark, folder, settings=None):
+        return RP.fix_rows(_batch(spark, folder, settings).changes, name)
     return _named(job, name, f"Cells changed or left unfixable by the {name} repair.")
 
 
@@ -327,27 +340,27 @@ fix_commission_identity = _fix("fix_commission_identity")
 fix_dates = _fix("fix_dates")
 
 
-def correction_summary(spark, folder):
+def correction_summary(spark, folder, settings=None):
     """Batch totals of the repair run."""
-    return _batch(spark, folder).correction_summary
+    return _batch(spark, folder, settings).correction_summary
 
 
-def select_manual_findings(spark, folder):
+def select_manual_findings(spark, folder, settings=None):
     """Findings a broker must act on, in notice order, with the text to send."""
-    return _batch(spark, folder).manual_findings
+    return _batch(spark, folder, settings).manual_findings
 
 
-def broker_notices(spark, folder):
+def broker_notices(spark, folder, settings=None):
     """One notice per validated file; nothing is sent."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     return Publisher(spark).write(b.notices, "notices")
 
 
 # ---- audits ------------------------------------------------------------------------------------
 
 def _checks(select, name: str):
-    def job(spark, folder):
-        return select(_batch(spark, folder)).select(*A.CHECK_COLUMNS)
+    def job(spark, folder, settings=None):
+        return select(_batch(spark, folder, settings)).select(*A.CHECK_COLUMNS)
     return _named(job, name, f"Audit check rows: {name}.")
 
 
@@ -381,39 +394,39 @@ audit_notice_coverage = _valid_check("notice_coverage")
 audit_notice_content = _valid_check("notice_body", "notice_subject")
 
 
-def audit_reconciliation(spark, folder):
+def audit_reconciliation(spark, folder, settings=None):
     """Reconciliation checks and the overall verdict of the close."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
     checks = p.write(b.reconciliation_checks, "recon_checks")
     p.write(A.suite_summary(checks), "recon_suites")
     return A.verdict(checks)
 
 
-def audit_validation(spark, folder):
+def audit_validation(spark, folder, settings=None):
     """Validation, repair and notice checks and their overall verdict."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     p = Publisher(spark)
     checks = p.write(b.validation_checks, "validation_checks")
     p.write(A.suite_summary(checks), "validation_suites")
     return A.verdict(checks)
 
 
-def audit_suite_summary(spark, folder):
+def audit_suite_summary(spark, folder, settings=None):
     """Checks run, passed, warned and failed per suite, both audits together."""
-    return A.suite_summary(_batch(spark, folder).all_checks)
+    return A.suite_summary(_batch(spark, folder, settings).all_checks)
 
 
-def audit_digest(spark, folder):
+def audit_digest(spark, folder, settings=None):
     """Each suite's non-passing checks, or one passed-out-of-total line."""
-    return A.digest(_batch(spark, folder).all_checks)
+    return A.digest(_batch(spark, folder, settings).all_checks)
 
 
 # ---- export --------------------------------------------------------------------------------------
 
-def export_results_json(spark, folder):
+def export_results_json(spark, folder, settings=None):
     """Items, findings and notices as JSON documents, one JSON-lines folder per kind."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     docs = union_all([
         X.documents(b.items, "recon_item", F.col("id")),
         X.documents(b.findings, "finding", F.concat_ws(":", F.col("file_id").cast("string"),
@@ -426,15 +439,15 @@ def export_results_json(spark, folder):
     return docs
 
 
-def compare_row_counts(spark, folder):
+def compare_row_counts(spark, folder, settings=None):
     """Receipts per file before and after repair; every file must keep its rows."""
     from closewise.operators.profile import compare_row_counts as counts
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     return counts(b.receipts, b.repaired_receipts, ["file_id"]).withColumnRenamed("rows_a", "rows_conformed") \
         .withColumnRenamed("rows_b", "rows_repaired")
 
 
-def ledger_without_statistics(spark, folder):
+def ledger_without_statistics(spark, folder, settings=None):
     """Ledger balances of the close that no sales file reports, so no item shows them."""
-    b = _batch(spark, folder)
+    b = _batch(spark, folder, settings)
     return R.ledger_without_statistics(b.ledger_close, b.merged_close, b.s)

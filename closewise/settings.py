@@ -10,8 +10,8 @@ from dataclasses import dataclass, field
 class Settings:
     # Months of the close, as first days of month.
     close_periods: tuple[dt.date, ...] = (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
-    # Year given to a bare month number in a sales file.
-    default_year: int = 2026
+    # Year given to a bare month number in a sales file; the year of the close if none is set.
+    default_year: int | None = None
     # Months a commission statement's first and second amount belong to.
     statement_periods: tuple[dt.date, dt.date] = (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
     # Ledger account prefixes: commission income and commission ceded to collaborators.
@@ -33,6 +33,10 @@ class Settings:
     preview_items: int = 6
     extra: dict = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.default_year is None:
+            object.__setattr__(self, "default_year", max(self.close_periods).year)
+
     @property
     def close_end(self) -> dt.date:
         """First day after the last month of the close."""

@@ -27,7 +27,9 @@ def statement_amounts(lines: DataFrame, statement_files: DataFrame, periods) ->
                .filter(F.upper("line_text").contains(KEYWORD) & F.col("line_text").contains("€")))
     runs = F.transform(F.regexp_extract_all("line_text", F.lit(AMOUNT), 1),
                        lambda r: F.translate(F.regexp_replace(r, r"\.", ""), ",", "."))
-    amounts = F.transform(F.filter(runs, lambda r: r.rlike(NUMBER)), lambda r: r.cast("decimal(18,2)"))
+    # A run of digits too long for an amount is none.
+    amounts = F.filter(F.transform(F.filter(runs, lambda r: r.rlike(NUMBER)), lambda r: r.try_cast("decimal(18,2)")),
+                       lambda a: a.isNotNull())
     with_amounts = counted.select("file_id", "line_no", "company", amounts.alias("amounts"))
     stops = (with_amounts.filter(F.size("amounts") >= 2)
              .groupBy("file_id").agg(F.min("line_no").alias("stop_line")))

@@ -5,11 +5,14 @@ files it brings that no earlier batch handled, appends their per-file
 commission rows, then recomputes source precedence and the merge for the
 months those rows touch and overwrites just those month partitions of the
 commission table.  A consolidated row that a later individual file covers is
-thereby withdrawn; late files are never dropped.
+thereby withdrawn; late files are never dropped.  The landed tables are opened
+anew for each micro-batch, so rows that land while the stream runs are seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from closewise.sources.tables import Inputs
 from closewise.streaming.common import (BATCH, new_files, run_stream, table_path, write_batch_partition)
 
 
-def commission_stream(spark: SparkSession, inbox_stream: DataFrame, inputs: Inputs, root: str,
+def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs: Callable[[], Inputs], root: str,
                       checkpoint_location: str, settings: Settings | None = None, available_now: bool = True):
     """Start (and with available_now, drain) the commission stream writing under `root`."""
     seen_path = table_path(root, "seen_files")
@@ -30,9 +33,10 @@ def commission_stream(spark: SparkSession, inbox_stream: DataFrame, inputs: Inpu
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = new_files(spark, batch, seen_path, batch_id)
         write_batch_partition(fresh.select("file_id"), seen_path, batch_id)
-        b = Batch(inputs.replace(inbox_files=fresh), settings)
+        b = Batch(load_inputs().replace(inbox_files=fresh), settings)
         write_batch_partition(b.commissions, files_path, batch_id)
-        rows = spark.read.parquet(files_path).filter(F.col(BATCH) <= batch_id)
+        kept = b.commissions.schema.add(BATCH, "long")       # holds even if no batch has brought a sales file
+        rows = spark.read.schema(kept).parquet(files_path).filter(F.col(BATCH) <= batch_id)
         periods = rows.filter(F.col(BATCH) == batch_id).select("period").distinct()
         touched = rows.drop(BATCH).join(periods, "period", "left_semi")
         merged = R.merged_commissions(R.source_precedence(touched))
