@@ -88,7 +88,8 @@ def fit_languages(labelled: DataFrame, sample: int = 600, centroids: int = 4, ma
     rows = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     share = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    chosen = checkpointed(rows.join(share, "lang").where(place < F.col("share")).select("lang", "text"))
+    chosen = checkpointed(rows.join(F.broadcast(share), "lang")     # a row per language, fewer than the model has
+                          .where(place < F.col("share")).select("lang", "text"))
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:
         seen = np.sum([gram_counts(t) > 0 for t in group["text"]], axis=0, dtype=np.float64)
