@@ -11,6 +11,8 @@ from closewise.llm.scratch import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for each id in `links` (columns a, b); a component is named by its smallest id.
 
+    An id may be of any type that has an order.
+
     Every round hangs each id's larger neighbours, and then its smaller ones, under the smallest id
     known to them, until all links lead straight to the smallest id of their component.  The number
     of rounds grows with the logarithm of the longest chain.  Rows with a null are no links; an id

@@ -4,13 +4,14 @@ The join works in three steps, each a Spark shuffle:
 
 1.  Routing.  The range of shingle hashes is cut into as many parts as two similar sets can differ in
     shingles, and one more, so at least one part is alike in both.  The content of each part is a key;
-    documents that share a key, directly or through others, form a family.  This is the top of the
-    tree: no similar pair lies in two families, and unlike documents hardly ever meet.
-2.  Signature trees.  In each family, trees of token bitmaps are compared with one another (see
-    signature_tree).  A family too large for one task is dealt into blocks, and each pair of blocks is
-    a task of its own.
-3.  Linked documents are joined into components.
-
+    documents of about the same size that share a key, directly or through others, form a family.  This is
+    the top of the tree: each similar pair lies in one family, and unlike documents rarely meet.
+2.  Signature trees over small bitmaps.  In each family, trees of bitmaps are compared with one another (see
+    signature_tree), which leaves the pairs that may be similar; these split most families into small groups.
+3.  Signature trees over whole sets.  The texts of each group are read, and trees of their exact bitmaps
+    give the similar pairs.  Linked documents are joined into components.
+
+A family or group too large for one task is dealt into blocks, and each pair of blocks is a task of its own.
 Texts with equal shingle sets count as one member of a family, so copies cost nothing there.
 """
 
@@ -29,9 +30,10 @@ from pyspark.sql import functions as F
 from closewise.llm.components import connected_components
 from closewise.llm.scratch import checkpointed
 from closewise.llm.shingles import mix, shingle_set
-from closewise.llm.signature_tree import similar_pairs
+from closewise.llm.signature_tree import alike_width, bitmap, possible_pairs, similar_pairs
 
-BLOCK_SHINGLES = 2_000_000      # of a family in one task
+BLOCK_SHINGLES = 2_000_000      # of a group's texts in one task
+BITMAPS_PER_TEXT = 20           # times as many when only bitmaps are read
 _ROUNDS = 8
 
 
@@ -40,19 +42,23 @@ def _cuts(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a set; two sets with at least `percent` similarity share one, unless they are equal.
 
-    Sizes fall into bands, and a set has keys for its own band and the next, so similar sets have a band
-    in common.  A part that is empty in both sets gives no key; a set with an empty part therefore gets
-    the keys of further, independent cuts, as its partner then does too.
+    Sizes fall into bands, and a set has keys for its own band and, as the smaller one of a pair, for the next.
+    The first array has the keys of the own band.  A part that is empty in both sets gives no key, so there are some parts to spare for these;
+    a set with still more empty parts gets the keys of further, independent cuts, as its partner then may too.
     """
     n, ratio = len(shingles), 100.1 / percent
     if n * (100 - percent) < percent:
-        return np.empty(0, dtype=np.uint64)      # too small to be similar to any other set
-    own, keys = int(math.log(n) / math.log(ratio)), []
+        return (np.empty(0, dtype=np.uint64),) * 2      # too small to be similar to any other set
+    own, found = int(math.log(n) / math.log(ratio)), []
     for band in (own, own + 1):
+        keys = []
         parts = int(2 * (ratio ** (band + 1) + 1) * (100 - percent) / (100 + percent)) + 1
+        empty = parts * math.exp(-ratio ** (band - 1) / parts)      # expected in the smallest set of the band
+        spare = int(empty + 2 * math.sqrt(empty))
+        parts += spare
         for turn in range(_ROUNDS):
             s = np.sort(mix(shingles + np.uint64(turn))) if turn else shingles
             at = np.r_[0, np.searchsorted(s, _cuts(parts)), n]
@@ -62,9 +68,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             if turn == _ROUNDS - 1:
                 filled[:] = True
             keys.append(key[filled])
-            if filled.all():
+            if parts - filled.sum() <= spare:
                 break
-    return np.concatenate(keys)
+        found.append(np.concatenate(keys))
+    return tuple(found)
 
 
 def _rows(documents: DataFrame, function, schema: str) -> DataFrame:
@@ -81,51 +88,99 @@ def _rows(documents: DataFrame, function, schema: str) -> DataFrame:
 
 
 def shingle_digests(documents: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, digest) for each document; the digest of an empty set is null."""
+    """(doc_id, n_shingles, digest, bits) for each document; an empty set has no digest and no bitmap."""
 
     def digests(ids, texts):
         sets = [shingle_set(t, words) for t in texts]
         return [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())]
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array([bitmap(s).tobytes() if len(s) else None for s in sets], pa.binary())]
 
-    return _rows(documents, digests, "doc_id long, n_shingles long, digest binary")
+    return _rows(documents, digests, "doc_id long, n_shingles long, digest binary, bits binary")
 
 
 def _shared_keys(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) from the first document with a key to each other one with it."""
+    """Links (a, b) from the first document with a key to each other one with it.
+
+    A document takes part once with its own band of sizes and once, as a `smaller` one, with the next.
+    """
 
     def keys(ids, texts):
-        found = [part_keys(shingle_set(t, words), percent) for t in texts]
-        return [pa.array(np.concatenate(found).view(np.int64)),
-                pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), [len(k) for k in found])))]
+        found = [k for t in texts for k in part_keys(shingle_set(t, words), percent)]
+        place = np.repeat(np.arange(len(found)), [len(k) for k in found])
+        return [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64()).take(pa.array(place // 2)), pa.array(place % 2 == 1)]
 
     # A key that very many documents share is a small part of the rows, as each of them has many keys.
-    first = F.min("doc_id").over(Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    return (_rows(documents, keys, "key long, doc_id long")
-            .select(first.alias("a"), F.col("doc_id").alias("b")).where("a < b").distinct())
+    order = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (_rows(documents, keys, "key long, doc_id long, smaller boolean")
+            .select("doc_id", "smaller", F.first("doc_id").over(order).alias("first"), F.first("smaller").over(order).alias("first_smaller"))
+            .where("first < doc_id").distinct()
+            .select(F.struct(F.col("first").alias("doc_id"), F.col("first_smaller").alias("smaller")).alias("a"), F.struct("doc_id", "smaller").alias("b")))
+
+
+def _deal(members: DataFrame, shingles: int) -> DataFrame:
+    """`members` (component, doc_id, size ...) of components with several, once for each pair of blocks to be in.
+
+    A component has a block for each `shingles` shingles.  Rows of the first block of a pair are `left` ones.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / shingles).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (members.join(sizes.where("n > 1"), "component")
+            .select(*members.columns, mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+            .select(*members.columns, F.least("mine", "with").alias("block"), F.greatest("mine", "with").alias("other"),
+                    (F.col("mine") <= F.col("with")).alias("left")))
+
+
+def _crossing(rows: pd.DataFrame) -> np.ndarray | None:
+    return rows["left"].to_numpy() if (rows["block"] != rows["other"]).any() else None
+
+
+def _join(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Gives all members linked by the pairs the same root."""
+    while (root[i] != root[j]).any():
+        low = np.minimum(root[i], root[j])
+        for k in (i, j):
+            np.minimum.at(root, root[k], low)
+            np.minimum.at(root, k, low)
+        root = root[root]
+    return root
+
+
+def _roots(root: np.ndarray) -> np.ndarray:
+    while (root != root[root]).any():
+        root = root[root]
+    return root
+
+
+def _possible(percent: int):
+    """Links between documents of a family whose bitmaps allow the similarity."""
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = alike_width([np.frombuffer(b, dtype=np.uint64) for b in rows["bits"]])
+        sizes, root = rows["size"].to_numpy(), np.arange(len(rows))
+        spare = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        for i, j in possible_pairs(bits, spare, sizes, np.argsort(sizes, kind="stable"), percent, _crossing(rows)):
+            root = _join(root, i, j)
+        ids = rows["doc_id"].to_numpy()
+        found = pd.DataFrame({"a": ids[_roots(root)], "b": ids})
+        return found[found["a"] != found["b"]]
+
+    return links
 
 
-def _compare(percent: int, words: int):
-    """Links within one block of a family, or between two."""
+def _similar(percent: int, words: int):
+    """Links between documents of a group whose texts are similar, and how many each document has."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id")
         sets = [shingle_set(t, words) for t in rows["text"]]
         copies, root, n = rows["copies"].to_numpy(), np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-        crossing = rows["left"].to_numpy() if (rows["block"] != rows["other"]).any() else None
-        for i, j in similar_pairs(sets, percent, crossing):
+        for i, j in similar_pairs(sets, percent, _crossing(rows)):
             np.add.at(n, i, copies[j])
             np.add.at(n, j, copies[i])
-            while (root[i] != root[j]).any():
-                low = np.minimum(root[i], root[j])
-                for k in (i, j):
-                    np.minimum.at(root, root[k], low)
-                    np.minimum.at(root, k, low)
-                root = root[root]
-        while (root != root[root]).any():
-            root = root[root]
+            root = _join(root, i, j)
         ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids[root], "b": ids, "n_links": n})
+        return pd.DataFrame({"a": ids[_roots(root)], "b": ids, "n_links": n})
 
     return links
 
@@ -142,22 +197,21 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     """
     documents = documents.select("doc_id", "text")
     digests = checkpointed(shingle_digests(documents, words))
-    family = connected_components(_shared_keys(documents, words, percent))
-    members = (digests.join(family, digests.doc_id == family.id).groupBy("component", "digest")
-               .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")))
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("size")).where("n > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
-    mine, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.drop("size").join(sizes.select("component", blocks.alias("blocks")), "component")
-             .select("component", "doc_id", "copies", mine.alias("mine"), other.alias("with"))
-             .select("component", "doc_id", "copies", F.least("mine", "with").alias("block"),
-                     F.greatest("mine", "with").alias("other"), (F.col("mine") <= F.col("with")).alias("left")))
+    distinct = (digests.where("digest is not null").groupBy("digest")
+                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")))
+    family = connected_components(_shared_keys(documents, words, percent)).select("component", F.col("id.doc_id").alias("id"), "id.smaller")
+    members = (digests.join(family, digests.doc_id == family.id).groupBy("component", "digest", "smaller")
+               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+               .drop("digest", "smaller"))
+    possible = (_deal(members, BLOCK_SHINGLES * BITMAPS_PER_TEXT).groupBy("component", "block", "other")
+                .applyInPandas(_possible(percent), "a long, b long"))
+    group = connected_components(possible)
+    dealt = _deal(distinct.join(group, distinct.doc_id == group.id).select("component", "doc_id", "copies", "size"), BLOCK_SHINGLES)
     links = checkpointed(dealt.join(documents, "doc_id").groupBy("component", "block", "other")
-                         .applyInPandas(_compare(percent, words), "a long, b long, n_links long"))
+                         .applyInPandas(_similar(percent, words), "a long, b long, n_links long"))
     component = connected_components(links)
     degree = links.groupBy(F.col("b").alias("doc_id")).agg(F.sum("n_links").alias("others"))
-    classes = (digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-               .join(component, F.col("doc_id") == F.col("id"), "left").join(degree, "doc_id", "left")
+    classes = (distinct.join(component, F.col("doc_id") == F.col("id"), "left").join(degree, "doc_id", "left")
                .select("digest", F.coalesce("component", "doc_id").alias("component_id"),
                        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
     return digests.join(classes, "digest", "left").select(

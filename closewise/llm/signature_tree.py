@@ -63,7 +63,8 @@ def traverse(a: list[_Level], b: list[_Level], percent: int, same: bool) -> Iter
     """Pairs of sets (one of each tree; each pair once if both are the `same`) whose bound allows the similarity."""
     i, j = np.divmod(np.arange(len(a[-1].low) * len(b[-1].low)), len(b[-1].low))
     stack = [(len(a) - 1, i, j)]
-    batch = max(FANOUT ** 2, WORK_BYTES // 8 // a[0].bits.shape[1])
+    # Bounds both the bitmaps of a batch and the pairs of children that it may grow to.
+    batch = max(FANOUT ** 2, WORK_BYTES // 8 // max(a[0].bits.shape[1], 2 * FANOUT ** 2))
     while stack:
         level, i, j = stack.pop()
         if len(i) > batch:
@@ -90,23 +91,47 @@ def traverse(a: list[_Level], b: list[_Level], percent: int, same: bool) -> Iter
         stack.append((level - 1, i[there], j[there]))
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of the non-empty `sets` (sorted distinct tokens) with Jaccard similarity of `percent` or more.
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap of one set by itself, with two to four bits for each of its hashed tokens."""
+    width = max(64, 1 << (2 * len(tokens)).bit_length())
+    at = (tokens % np.uint64(width)).astype(np.int64)
+    bits = np.zeros(width, dtype=np.uint8)
+    bits[at] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def alike_width(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps from `bitmap`, folded to the width of the smallest one."""
+    words, out = min(map(len, maps)), []
+    for bits in maps:
+        out.append(np.bitwise_or.reduce(bits.reshape(-1, words), axis=0))
+    return np.stack(out)
+
+
+def possible_pairs(bits: np.ndarray, spare: np.ndarray, sizes: np.ndarray, order: np.ndarray, percent: int,
+                   left: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of sets whose bitmaps allow a Jaccard similarity of `percent` or more, each pair once.
 
-    With `left` (a flag per set), only pairs of a flagged set with another one.
+    Sets that are near each other in `order` share nodes.  With `left` (a flag per set), only pairs of a flagged
+    set with another one.
     """
-    if not len(sets):
-        return
-    bits, spare = bitmaps(sets)
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    order = np.lexsort((sizes, [s[0] for s in sets]))    # near copies mostly share their smallest token
     sides = [order, order] if left is None else [order[left[order]], order[~left[order]]]
     if not all(map(len, sides)):
         return
     height = height_for(max(map(len, sides)))
     trees = [grow(bits[s], sizes[s], spare[s], height) for s in sides]
     for i, j in traverse(*trees, percent, left is None):
-        i, j = sides[0][i], sides[1][j]
+        yield sides[0][i], sides[1][j]
+
+
+def similar_pairs(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of the non-empty `sets` (sorted distinct tokens) with Jaccard similarity of `percent` or more."""
+    if not len(sets):
+        return
+    bits, spare = bitmaps(sets)
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    order = np.lexsort((sizes, [s[0] for s in sets]))    # near copies mostly share their smallest token
+    for i, j in possible_pairs(bits, spare, sizes, order, percent, left):
         doubt = np.flatnonzero(np.minimum(spare[i], spare[j]) > 0)
         sure = np.ones(len(i), dtype=bool)
         for k in doubt:

@@ -49,6 +49,7 @@ def corpus():
 def test_equals_comparing_all_pairs(spark, monkeypatch, width, percent, block):
     if block:
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)    # families are dealt over several tasks
+        monkeypatch.setattr(near_duplicates, "BITMAPS_PER_TEXT", 2)
     rows = corpus()
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' component_id", "1 n_links")
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(df, width, percent).collect()}
@@ -65,7 +66,7 @@ def test_similar_sets_share_a_key():
             b = np.sort(np.r_[a[drop:], rng.integers(0, 2 ** 63, rng.integers(0, drop + 1), dtype=np.uint64)])
             both = len(np.intersect1d(a, b))
             if 100 * both >= 90 * (len(a) + len(b) - both) and both < max(len(a), len(b)):
-                assert np.intersect1d(part_keys(a, 90), part_keys(b, 90)).size
+                assert np.intersect1d(np.concatenate(part_keys(a, 90)), np.concatenate(part_keys(b, 90))).size
 
 
 @pytest.mark.parametrize("limit", [64 << 20, 8 * 200])
