@@ -61,9 +61,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
         parts += spare
         for turn in range(_ROUNDS):
             s = np.sort(mix(shingles + np.uint64(turn))) if turn else shingles
-            at = np.r_[0, np.searchsorted(s, _cuts(parts)), n]
-            total = np.r_[np.uint64(0), np.cumsum(mix(s ^ np.uint64(band)))]
-            filled = np.diff(at) > 0
+            at, total = np.zeros(parts + 1, dtype=np.int64), np.zeros(n + 1, dtype=np.uint64)
+            at[1:-1], at[-1] = np.searchsorted(s, _cuts(parts)), n
+            np.cumsum(mix(s ^ np.uint64(band)), out=total[1:])
+            filled = at[1:] > at[:-1]
             key = mix(total[at[1:]] - total[at[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(2 * _ROUNDS) + np.uint64(turn))
             if turn == _ROUNDS - 1:
                 filled[:] = True

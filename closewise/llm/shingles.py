@@ -18,9 +18,12 @@ _VALUE = np.random.default_rng(20).integers(1, 2 ** 63, 256, dtype=np.uint64)[_L
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all of them."""
-    x = (x ^ (x >> np.uint64(30))) * _MIX
-    x = (x ^ (x >> np.uint64(27))) * _MIX_AGAIN
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= _MIX
+    x ^= x >> np.uint64(27)
+    x *= _MIX_AGAIN
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class _Powers:
@@ -46,8 +49,9 @@ def word_hashes(text: str | None, apart: np.ndarray = _WHITE) -> np.ndarray:
     `apart` flags the bytes that part words: ASCII white space, if nothing else is given.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
-    inside = ~apart[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    np.logical_not(apart[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     up, down = _POWERS.to(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -63,5 +67,10 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     width = min(words, len(h))
     joined = np.full(len(h) - width + 1, width, dtype=np.uint64)
     for i in range(width):
-        joined = mix(joined + h[i:len(h) - width + 1 + i])
-    return np.unique(joined)
+        joined *= np.uint64(_BASE)
+        joined += h[i:len(h) - width + 1 + i]
+    joined = mix(joined)
+    joined.sort()
+    new = np.ones(len(joined), dtype=bool)
+    np.not_equal(joined[1:], joined[:-1], out=new[1:])
+    return joined[new]
