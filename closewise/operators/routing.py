@@ -88,20 +88,19 @@ def nonempty(cells: Column) -> Column:
 
 
 def data_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Rows below the header with at least one non-null cell, tagged with pipeline and layout.
-
-    `rows` must already hold one row per (file_id, sheet, row_no).
-    """
+    """Rows below the header with at least one non-null cell, tagged with pipeline and layout; repeats are dropped."""
     j = rows.join(sheets, ["file_id", "sheet"])
     hdr = F.coalesce(F.col("header_row"), F.lit(-1))
-    return j.filter((F.col("row_no") > hdr) & nonempty(F.col("cells")))
+    return (j.filter((F.col("row_no") > hdr) & nonempty(F.col("cells")))
+            .dropDuplicates(["file_id", "pipeline", "layout", "sheet", "row_no"]))
 
 
 def header_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """The header row (row_no = header_row) of each routed data sheet."""
     j = rows.join(sheets.filter(F.col("header_row").isNotNull()), ["file_id", "sheet"])
     return j.filter(F.col("row_no") == F.col("header_row")).select(
-        "file_id", "pipeline", "layout", "sheet", F.col("cells").alias("header"))
+        "file_id", "pipeline", "layout", "sheet", F.col("cells").alias("header")).dropDuplicates(
+        ["file_id", "pipeline", "layout", "sheet"])
 
 
 def row_counts(data: DataFrame) -> DataFrame:

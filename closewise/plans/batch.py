@@ -30,6 +30,7 @@ from closewise.settings import Settings
 from closewise.sources import ledger as L
 from closewise.sources import lookups as LK
 from closewise.sources import statements as ST
+from closewise.sources.published import Publisher
 from closewise.sources.tables import Inputs
 
 
@@ -49,9 +50,8 @@ class Batch:
     # ---- landing --------------------------------------------------------
     @cached_property
     def rows(self) -> DataFrame:
-        """Sheet rows, one per (file_id, sheet, row_no): landing replays are exact copies."""
-        return (self.inputs.sheet_rows.select("file_id", "sheet", "row_no", "cells", "cell_types")
-                .dropDuplicates(["file_id", "sheet", "row_no"]))
+        """Sheet rows as landed.  Replays are exact copies; each reader drops them after choosing its rows."""
+        return self.inputs.sheet_rows.select("file_id", "sheet", "row_no", "cells", "cell_types")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -220,13 +220,19 @@ class Batch:
         return H.file_columns(self.receipt_spec, self.receipt_headers, self.inputs.column_map)
 
     @cached_property
-    def receipt_rows(self) -> DataFrame:
+    def conformed_rows(self) -> DataFrame:
+        """Receipts straight from the landed rows, for jobs that read them once."""
         data = self.data.filter((F.col("pipeline") == "validate") & (F.col("layout") == routing.RECEIPT))
         return RC.receipt_rows(data, self.receipt_spec)
 
+    @cached_property
+    def receipt_rows(self) -> DataFrame:
+        """The same receipts, written once: every rule and repair reads only its columns of this table."""
+        return Publisher(self.spark).write(self.conformed_rows, "receipt_rows")
+
     @cached_property
     def receipts(self) -> DataFrame:
-        return RC.conform_receipts(self.receipt_rows)
+        return RC.conform_receipts(self.conformed_rows)
 
     @cached_property
     def receipt_counts(self) -> DataFrame:
@@ -284,7 +290,7 @@ class Batch:
     @cached_property
     def tax_classes(self) -> DataFrame:
         from closewise.functions.taxid import classify
-        t = self.receipt_rows.select("file_id", F.col("row_no").cast("int").alias("row_no"), "tax_id",
+        t = self.conformed_rows.select("file_id", F.col("row_no").cast("int").alias("row_no"), "tax_id",
                                      classify(F.col("tax_id")).alias("c"))
         return t.select("file_id", "row_no", "tax_id", "c.cleaned", F.col("c.class").alias("class"),
                         "c.suggestion")
@@ -345,7 +351,7 @@ class Batch:
 
     @cached_property
     def snapshot_issues(self) -> DataFrame:
-        return SN.compare_snapshots(self.snapshot_pairs, SN.snapshot_totals(self.receipt_rows))
+        return SN.compare_snapshots(self.snapshot_pairs, SN.snapshot_totals(self.conformed_rows))
 
     @cached_property
     def source_profile(self) -> DataFrame:

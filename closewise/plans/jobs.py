@@ -9,65 +9,18 @@ checkpoint folder) and return the published table read back.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewise.functions.frames import checkpoint_dir, union_all
+from closewise.functions.frames import union_all
 from closewise.operators import audit as A
 from closewise.operators import export as X
 from closewise.operators import reconcile as R
 from closewise.operators import repair as RP
 from closewise.plans.batch import Batch
 from closewise.settings import Settings
-
-OUTPUT_CONF = "spark.closewise.outputDir"
-PIECES = 16     # that the rows of one partition of a published table are dealt into
-
-
-def output_root(spark: SparkSession) -> str:
-    """Where published tables go: the configured output folder, else the checkpoint folder.
-
-    Only a local-mode session (a single machine) falls back to a temporary folder.
-    """
-    root = spark.conf.get(OUTPUT_CONF, None)
-    if root:
-        return root
-    ck = checkpoint_dir(spark)
-    if ck:
-        return os.path.join(ck, "closewise-output")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="closewise-")
-        spark.conf.set(OUTPUT_CONF, root)
-        return root
-    raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder")
-
-
-class Publisher:
-    """Writes the tables of one run under <root>/<run id>/<table>."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.base = os.path.join(root or output_root(spark), uuid.uuid4().hex)
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.base, name)
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        if partition_by and "row_no" in df.columns:
-            # Few files per partition, and several tasks for a large one.
-            df = df.repartition(*partition_by, F.pmod(F.hash("row_no"), F.lit(PIECES)))
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-        # The written schema also holds for a table without rows.
-        back = self.spark.read.schema(df.schema).parquet(self.path(name))
-        return back.select(*df.columns)
-
+from closewise.sources.published import Publisher
 
 def _batch(spark: SparkSession, folder: str, settings: Settings | None = None) -> Batch:
     return Batch.load(spark, folder, settings)
@@ -103,7 +56,7 @@ def load_product_lookup(spark, folder, settings=None):
 def sample_rows(spark, folder, settings=None):
     """The first five data rows of every receipt file."""
     from closewise.operators.receipts import sample_rows as top
-    return top(_batch(spark, folder, settings).receipt_rows)
+    return top(_batch(spark, folder, settings).conformed_rows)
 
 
 def profile_sources(spark, folder, settings=None):
@@ -323,8 +276,8 @@ def repair_receipts(spark, folder, settings=None):
     b = _batch(spark, folder, settings)
     p = Publisher(spark)
     p.write(b.repaired_receipts, "repaired_receipts", ["file_id"])
-    p.write(b.changes, "changes", ["fix"])
-    return b.repair_summary
+    changes = p.write(b.changes, "changes", ["fix"])
+    return RP.repair_summary(changes, b.receipt_counts)
 
 
 def _fix(name: str):

@@ -23,8 +23,8 @@ def sheet_period(sheet):
 def scan_ledger(rows: DataFrame, ledger_files: DataFrame) -> DataFrame:
     """Typed ledger lines of every month sheet of the ledger files.
 
-    `rows` holds one row per (file_id, sheet, row_no); `ledger_files` the ids of
-    files routed as ledgers.
+    `rows` may hold a row (file_id, sheet, row_no) more than once; `ledger_files`
+    has the ids of files routed as ledgers.
     """
     j = rows.join(ledger_files, "file_id").withColumn("period", sheet_period(F.col("sheet")))
     c = lambda i: F.try_element_at("cells", F.lit(i))
@@ -32,4 +32,5 @@ def scan_ledger(rows: DataFrame, ledger_files: DataFrame) -> DataFrame:
         "file_id", "sheet", "row_no", "period",
         strip(c(1)).alias("company"), strip(c(2)).alias("account"), c(3).alias("account_name"),
         plain_decimal(c(4)).alias("period_balance"), plain_decimal(c(5)).alias("balance_to_date"))
-    return out.filter(F.coalesce(F.col("company"), F.lit("")) != "").filter(F.coalesce(F.col("account"), F.lit("")) != "")
+    named = (F.coalesce("company", F.lit("")) != "") & (F.coalesce("account", F.lit("")) != "")
+    return out.filter(named).dropDuplicates(["file_id", "sheet", "row_no"])

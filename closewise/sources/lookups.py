@@ -20,7 +20,7 @@ def lookup_sheets(inbox_files: DataFrame) -> DataFrame:
 
 def lookup_columns(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """(file_id, sheet, p_pos, r_pos): positions of the product and business-line headers on row 0."""
-    hdr = rows.join(sheets, ["file_id", "sheet"]).filter(F.col("row_no") == 0)
+    hdr = rows.join(sheets, ["file_id", "sheet"]).filter(F.col("row_no") == 0).dropDuplicates(["file_id", "sheet"])
     names = F.transform("cells", lambda c: strip(c))
     return (hdr.select("file_id", "sheet",
                        (F.array_position(names, F.lit(PRODUCT)) - 1).cast("int").alias("p_pos"),

@@ -11,18 +11,19 @@ from closewise import Settings
 from closewise.functions.numbers import THOUSANDS
 from closewise.plans import jobs
 from closewise.sources import workbooks
+from closewise.sources.published import Publisher
 from closewise.sources.statements import statement_amounts
 
 
 def test_an_empty_partitioned_table_can_be_published(spark):
     df = spark.createDataFrame([], "file_id bigint, row_no int, rule int")
-    back = jobs.Publisher(spark).write(df, "violations", ["file_id"])
+    back = Publisher(spark).write(df, "violations", ["file_id"])
     assert back.count() == 0 and back.dtypes == df.dtypes
 
 
 def test_partition_columns_keep_their_type(spark):
     df = spark.createDataFrame([(1, 2)], "file_id bigint, row_no int")
-    assert jobs.Publisher(spark).write(df, "receipts", ["file_id"]).dtypes == df.dtypes
+    assert Publisher(spark).write(df, "receipts", ["file_id"]).dtypes == df.dtypes
 
 
 def test_close_of_chosen_months(spark, sf0001):

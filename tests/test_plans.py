@@ -29,3 +29,19 @@ def test_top_k_samples_are_limited_before_the_shuffle(batch):
 def test_routing_reads_only_names(batch):
     plan = batch.routes._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<file_id:bigint,file_name:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["checks", "violations", "changes", "repair", "repaired_receipts"])
+def test_rules_and_repairs_share_one_written_table(batch, name):
+    files = getattr(batch, name).inputFiles()
+    assert files and all("/receipt_rows/" in f for f in files)
+
+
+def test_repeated_rows_are_dropped_after_choosing_the_sheet(spark):
+    from closewise.operators import routing
+    rows = spark.createDataFrame([(1, "A", n, ["x"], ["s"]) for n in (0, 1, 1, 2)] + [(1, "B", 1, ["y"], ["s"])],
+                                 "file_id bigint, sheet string, row_no bigint, cells array<string>, cell_types array<string>")
+    sheets = spark.createDataFrame([(1, "validate", "receipt", "A", 0)],
+                                   "file_id bigint, pipeline string, layout string, sheet string, header_row int")
+    assert sorted(r.row_no for r in routing.data_rows(rows, sheets).collect()) == [1, 2]
+    assert [r.header for r in routing.header_rows(rows, sheets).collect()] == [["x"]]
