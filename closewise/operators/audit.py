@@ -31,6 +31,12 @@ def _ids_text(c: str) -> Column:
     return F.transform(F.array_sort(F.collect_list(c)), lambda x: x.cast("string"))
 
 
+def _counted(df: DataFrame, column: str, k: int) -> DataFrame:
+    """One row: the rows of `df` as n, and the k lowest values of `column` as ex; no task gathers more than k."""
+    lowest = df.select(column).filter(F.col(column).isNotNull()).orderBy(column).limit(k)
+    return side_by_side(df.agg(F.count(F.lit(1)).alias("n")), lowest.agg(_ids_text(column).alias("ex")))
+
+
 def _first_k(values: Column, k: int) -> Column:
     return F.slice(F.array_sort(values), 1, k)
 
@@ -69,7 +75,7 @@ def has_items(items: DataFrame) -> DataFrame:
 
 def no_ledger(items: DataFrame) -> DataFrame:
     cos = items.filter((F.col("ledger") == 0) & (F.col("stats") > 0)).select("company").distinct()
-    a = cos.agg(F.count(F.lit(1)).alias("n"), _first_k(F.collect_list("company"), 5).alias("ex"))
+    a = _counted(cos, "company", 5)
     return _row(a, "company_mapping", "no_ledger", F.lit("pass"), F.col("n"), F.col("ex"),
                 detail=F.format_string("%d companies with statistics but no ledger balance", F.col("n")))
 
@@ -78,7 +84,7 @@ def ledger_only(items: DataFrame, ledger_cos: DataFrame) -> DataFrame:
     rec = items.select("company").distinct()
     only = ledger_cos.join(rec, "company", "left_anti")
     a = side_by_side(ledger_cos.agg(F.count(F.lit(1)).alias("n_l")), rec.agg(F.count(F.lit(1)).alias("n_r")),
-                     only.agg(_first_k(F.collect_list("company"), 5).alias("ex")))
+                     _counted(only, "company", 5).select("ex"))
     n = F.greatest(F.col("n_l") - F.col("n_r"), F.lit(0))
     return _row(a, "company_mapping", "ledger_only", F.lit("pass"), n, F.coalesce("ex", F.array()),
                 detail=F.format_string("%d ledger companies without reconciled statistics", n))
@@ -128,9 +134,7 @@ def status_consistency(items: DataFrame, s: Settings) -> DataFrame:
 
 def outliers(items: DataFrame, s: Settings) -> DataFrame:
     bad = (F.abs("stats") > s.outlier_abs) | (F.abs("ledger") > s.outlier_abs)
-    a = items.agg(F.count_if(bad).alias("n"),
-                  F.transform(F.slice(F.array_sort(F.collect_list(F.when(bad, F.col("id")))), 1, 3),
-                              lambda x: x.cast("string")).alias("ex"))
+    a = _counted(items.filter(bad), "id", 3)
     return _row(a, "numerical", "outliers", _status(F.col("n") > 0, "warning"), F.col("n"), F.col("ex"),
                 detail=F.format_string("%d items with implausibly large amounts", F.col("n")))
 
@@ -249,7 +253,7 @@ def rows_preserved(scorecard: DataFrame, repaired_counts: DataFrame, volume: Dat
 def notice_coverage(needing: DataFrame, notices: DataFrame) -> DataFrame:
     covered = notices.filter("has_issues").select("broker").distinct()
     gap = needing.select("broker").distinct().join(covered, "broker", "left_anti")
-    a = gap.agg(F.count(F.lit(1)).alias("n"), _first_k(F.collect_list("broker"), 5).alias("ex"))
+    a = _counted(gap, "broker", 5)
     return _row(a, "reports", "notice_coverage", _status(F.col("n") > 0, "warning"), F.col("n"), F.col("ex"),
                 detail=F.format_string("%d brokers needing action got no notice", F.col("n")))
 

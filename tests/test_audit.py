@@ -67,3 +67,13 @@ def test_verdict_levels(spark):
     assert (v2.verdict, v2.confidence, v2.pct_passed) == ("pass", "high", 100.0)
     d = {(r.suite, r.check): r.text for r in A.digest(checks).collect()}
     assert d[("x", "b")].startswith("[WARNING] ") and d[("y", "c")].startswith("[ERROR] ")
+
+
+def test_examples_are_the_lowest_of_all(spark):
+    items = spark.createDataFrame([(n, f"C{n:02d}", 5e9 if n > 2 else 1.0, 0.0) for n in range(12, 0, -1)],
+                                  "id bigint, company string, stats double, ledger double")
+    far, alone = A.outliers(items, Settings()).first(), A.no_ledger(items).first()
+    assert (far.n, far.examples, far.status) == (10, ["3", "4", "5"], "warning")
+    assert (alone.n, alone.examples) == (12, ["C01", "C02", "C03", "C04", "C05"])
+    none = A.outliers(items.filter("id < 3"), Settings()).first()
+    assert (none.n, none.examples, none.status) == (0, [], "pass")
