@@ -31,10 +31,13 @@ def _ids_text(c: str) -> Column:
     return F.transform(F.array_sort(F.collect_list(c)), lambda x: x.cast("string"))
 
 
+def _lowest(df: DataFrame, column: str, k: int) -> DataFrame:
+    """One row: the k lowest values of `column` as ex; no task gathers more than k."""
+    return df.select(column).filter(F.col(column).isNotNull()).orderBy(column).limit(k).agg(_ids_text(column).alias("ex"))
+
+
 def _counted(df: DataFrame, column: str, k: int) -> DataFrame:
-    """One row: the rows of `df` as n, and the k lowest values of `column` as ex; no task gathers more than k."""
-    lowest = df.select(column).filter(F.col(column).isNotNull()).orderBy(column).limit(k)
-    return side_by_side(df.agg(F.count(F.lit(1)).alias("n")), lowest.agg(_ids_text(column).alias("ex")))
+    return side_by_side(df.agg(F.count(F.lit(1)).alias("n")), _lowest(df, column, k))
 
 
 def _first_k(values: Column, k: int) -> Column:
@@ -84,7 +87,7 @@ def ledger_only(items: DataFrame, ledger_cos: DataFrame) -> DataFrame:
     rec = items.select("company").distinct()
     only = ledger_cos.join(rec, "company", "left_anti")
     a = side_by_side(ledger_cos.agg(F.count(F.lit(1)).alias("n_l")), rec.agg(F.count(F.lit(1)).alias("n_r")),
-                     _counted(only, "company", 5).select("ex"))
+                     _lowest(only, "company", 5))
     n = F.greatest(F.col("n_l") - F.col("n_r"), F.lit(0))
     return _row(a, "company_mapping", "ledger_only", F.lit("pass"), n, F.coalesce("ex", F.array()),
                 detail=F.format_string("%d ledger companies without reconciled statistics", n))
