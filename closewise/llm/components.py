@@ -15,23 +15,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round hangs each id's larger neighbours, and then its smaller ones, under the smallest id
     known to them, until all links lead straight to the smallest id of their component.  The number
-    of rounds grows with the logarithm of the longest chain.  Rows with a null are no links; an id
-    linked only with itself forms no row.
+    of rounds grows with the logarithm of the longest chain; links that lead there from the start
+    take none.  Rows with a null are no links; an id linked only with itself forms no row.
     """
     pointers = checkpointed(links.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
                             .where("a <> b").distinct())
-    state = _state(pointers)
-    while True:
+    while not _settled(pointers):
         pointers = checkpointed(_smaller_neighbours(_larger_neighbours(pointers)))
-        before, state = state, _state(pointers)
-        if state == before:
-            return pointers.select(F.col("child").alias("id"), F.col("parent").alias("component")).unionByName(
-                pointers.select(F.col("parent").alias("id"), F.col("parent").alias("component")).distinct())
+    return pointers.select(F.col("child").alias("id"), F.col("parent").alias("component")).unionByName(
+        pointers.select(F.col("parent").alias("id"), F.col("parent").alias("component")).distinct())
 
 
-def _state(pointers: DataFrame) -> tuple:
-    """A count and a checksum that change with the table."""
-    return tuple(pointers.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(20,0)"))).first())
+def _settled(pointers: DataFrame) -> bool:
+    """Whether each child has one parent, which is nobody's child."""
+    ends = pointers.select(F.explode(F.array(F.struct(F.col("child").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                             F.struct(F.col("parent").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    counts = ends.groupBy("end.id").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+    return not counts.where("up > 1 or up = 1 and down = 1").agg(F.count("*")).first()[0]
 
 
 def _larger_neighbours(pointers: DataFrame) -> DataFrame:

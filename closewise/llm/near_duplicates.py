@@ -154,9 +154,10 @@ def _roots(root: np.ndarray) -> np.ndarray:
 
 
 def _possible(percent: int):
-    """Links between documents of a family whose bitmaps allow the similarity."""
+    """Links between documents of a family whose bitmaps allow the similarity, each from the smallest doc_id."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id")
         bits = alike_width([np.frombuffer(b, dtype=np.uint64) for b in rows["bits"]])
         sizes, root = rows["size"].to_numpy(), np.arange(len(rows))
         spare = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
@@ -173,7 +174,7 @@ def _similar(percent: int, words: int):
     """Links between documents of a group whose texts are similar, and how many each document has."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id")
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
         sets = [shingle_set(t, words) for t in rows["text"]]
         copies, root, n = rows["copies"].to_numpy(), np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
         for i, j in similar_pairs(sets, percent, _crossing(rows)):
