@@ -7,6 +7,7 @@ months those rows touch and overwrites just those month partitions of the
 commission table.  A consolidated row that a later individual file covers is
 thereby withdrawn; late files are never dropped.  The landed tables are opened
 anew for each micro-batch, so rows that land while the stream runs are seen.
+A file without any landed rows waits, and later micro-batches try it again.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs:
     out_path = table_path(root, "commissions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_files(spark, batch, seen_path, batch_id)
-        write_batch_partition(fresh.select("file_id"), seen_path, batch_id)
-        b = Batch(load_inputs().replace(inbox_files=fresh), settings)
+        inputs = load_inputs()
+        fresh = new_files(spark, batch, inputs, seen_path, batch_id)
+        b = Batch(inputs.replace(inbox_files=fresh), settings)
         write_batch_partition(b.commissions, files_path, batch_id)
         kept = b.commissions.schema.add(BATCH, "long")       # holds even if no batch has brought a sales file
         rows = spark.read.schema(kept).parquet(files_path).filter(F.col(BATCH) <= batch_id)
