@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from closewise.functions.frames import let
 from closewise.llm.scratch import checkpointed
 
-_TITLES = {"woman": r"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Г-жа)\.? ",
-           "man": r"\b(?:Mr|Herr|Monsieur|Señor|Sr|Signor|Г-н)\.? "}
-_NAME = r"\p{Lu}\p{Ll}+(?:[-'’]\p{Lu}\p{Ll}+)?"
+_TITLES = {
+    "woman": "Mrs|MRS|Ms|MS|Miss|Madam|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Dra|Senhora|Dona|Signora|Signorina"
+             "|[Гг]-жа|[Гг]оспожа",
+    "man": r"Mr|MR|Messrs|Sir|Lord|Herrn?|Monsieur|M(?=\. )|Señor|Sr|Don|Senhor|Signor|Sig|[Гг]-н|[Гг]осподин",
+    "either": r"Mx|Dr|DR|Doctor|Prof|Professor|Rev|Reverend|Docteur|Professeur|Doktor|Professorin|Dott|Dottor|Profesora?|Doctora|[Дд]октор|[Пп]рофессор"
+              r"|(?:med|phil|jur|rer|nat)(?=\.)"}
+_TITLE = rf"(?=[\p{{Lu}}гдпmpjrn])(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(_TITLES.values())})(?:\.\s{{0,3}}|\s{{1,3}}))++"
+# Words that follow a name or "Dr." for "Drive" at the start of a sentence, and are no names.
+_NO_NAME = r"(?!(?:The|This|That|These|Those|They|It|We|And|But|If|There|When|Der|Die|Das|Und|Les|Il|Elle|Los|Las)(?!\p{L}))"
+_WORD = r"(?<![\p{L}\p{M}\p{N}_])\p{Lu}[\p{L}\p{M}]+"
+_BEFORE = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|bin|al) |\p{Lu}\. ?|\p{Lu} )*"    # particles and initials
+_PART = rf"{_BEFORE}{_NO_NAME}(?:\p{{Lu}}['’])?{_WORD}(?:[-'’]{_WORD})*+"
+_PERSON = rf"{_TITLE}{_PART}(?: {_PART}){{0,2}}"
 _SECRET = r"""\b(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?"""
 # Kinds of entities in the order in which they are tried at a place of the text.
 PATTERNS = {
@@ -27,15 +37,16 @@ PATTERNS = {
     "card": r"(?<![\w.,+-])(?:[2-6]\d{12,18}|[2-6]\d{3}(?: \d{4}){3}|[2-6]\d{3}(?:-\d{4}){3}|3\d{3} \d{6} \d{5})(?![\w-]|[ .,]\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "woman": rf"{_TITLES['woman']}{_NAME}(?: {_NAME})?",
-    "man": rf"{_TITLES['man']}{_NAME}(?: {_NAME})?",
+             r"|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+             r"|(?<![\w.,+-])(?<!\d )(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-]|[ .,]\d)"
+             r"|(?<![\w.,+-])(?<!\d )0(?:\d(?:[ .-]\d\d){4}|\d{2,4}[ -]\d{3,4}[ -]?\d{3,4})(?![\w-]|[ .,]\d)",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_ANY = f"{_ENTITY}|{_PERSON}"
 # What every entity has some of, to pass over most texts quickly.
-_HINT = (r"@|\d[\d .()-]{5,}\d|AKIA|(?i:passw|secret|token|api_?key)|[-_][0-9A-Za-z_-]{16}|" + "|".join(_TITLES.values()))
-# The start of an entity that stays: titles, names of secrets, country codes and kinds of keys.
-_STAYS = rf"""^(?:{_TITLES['woman']}|{_TITLES['man']}|{_SECRET}|\+\d{{1,3}}(?=\D)|AKIA|(?:sk|pk|ghp|gho)[-_])"""
+_HINT = (r"@|\d[\d .()-]{5,}\d|AKIA|(?i:passw|secret|token|api_?key)|[-_][0-9A-Za-z_-]{16}|" + _TITLE)
+# The start of an entity that stays: names of secrets, country codes and kinds of keys.
+_STAYS = rf"""^(?:{_SECRET}|\+\d{{1,3}}(?=\D)|1(?=[ .-]\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}$)|AKIA|(?:sk|pk|ghp|gho)[-_])"""
 # Syllables of invented names by script, and how given names of women and men end.
 _SYLLABLES = {"latin": "ba be da do fa ga ka ke la le lo ma me mi na ne no pa ra re ri ro sa se ta te ti to va vi",
               "cyrillic": "ба бе да до га ка ке ла ле ло ма ме ми на не но па ра ре ри ро са се та те ти то ва ви"}
@@ -73,23 +84,24 @@ def _card(value: Column, seed: Column) -> Column:
     return let(F.concat(F.left(value, F.lit(1)), inner), checked)
 
 
-def _name(name: Column, kind: str, key: Column, tries: Column) -> Column:
-    """Invented names in the same script.  A given name and a surname each depend on themselves only, so a person
-    named with and without the given name keeps the surname."""
+def _is_name(value: Column) -> Column:
+    return value.rlike(r"^[\p{L}\p{M}]+$")
 
-    def word(script: str, w: Column, given: Column) -> Column:
-        seed = F.sha2(F.concat_ws("\n", key, w, tries), 256)
-        syllables = F.array(*map(F.lit, _SYLLABLES[script].split()))
-        made = let(seed, lambda s: F.concat(*[F.get(syllables, _draw(s, i, len(_SYLLABLES[script].split()))) for i in range(4)]))
-        return F.initcap(F.concat(made, F.when(given, _ENDINGS[script, kind]).otherwise("")))
 
-    words = F.split(name, " ")
-    names = lambda script: F.array_join(F.transform(words, lambda w, i: word(script, w, i < F.size(words) - 1)), " ")
-    return F.when(name.rlike(r"\p{IsCyrillic}"), names("cyrillic")).otherwise(names("latin"))
+def _name(word: Column, given: Column, key: Column, tries: Column) -> Column:
+    """An invented name in the same script and lower case; `given` is the gender that a given name shows, or null."""
+    seed = F.sha2(F.concat_ws("\n", key, word, tries), 256)
 
+    def made(script: str) -> Column:
+        syllables = _SYLLABLES[script].split()
+        ending = F.when(given == "woman", _ENDINGS[script, "woman"]).when(given == "man", _ENDINGS[script, "man"]).otherwise("")
+        return let(seed, lambda s: F.concat(*[F.get(F.array(*map(F.lit, syllables)), _draw(s, i, len(syllables))) for i in range(4)], ending))
 
-def surrogate(value: Column, key: Column, tries: Column) -> Column:
-    """The surrogate of an entity at the given try.  Its kind shows in the value itself."""
+    return F.when(word.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
+
+
+def surrogate(value: Column, given: Column, key: Column, tries: Column) -> Column:
+    """The surrogate of an entity or a word of a name at the given try.  Its kind shows in the value itself."""
     stays = F.regexp_extract(value, _STAYS, 0)
     rest = F.substring(value, F.length(stays) + 1, F.length(value))
     seed = F.sha2(F.concat_ws("\n", key, rest, tries), 256)
@@ -98,17 +110,20 @@ def surrogate(value: Column, key: Column, tries: Column) -> Column:
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(is_a("email"), F.concat(_same_form(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), seed), ending))
             .when(is_a("ip"), octets).when(is_a("card"), _card(value, seed))
-            .when(is_a("woman"), F.concat(stays, _name(rest, "woman", key, tries)))
-            .when(is_a("man"), F.concat(stays, _name(rest, "man", key, tries)))
+            .when(_is_name(value), _name(value, given, key, tries))
             .otherwise(F.concat(stays, _same_form(rest, seed))))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(value, surrogate) for distinct entities (`values`): no surrogate twice, and none that is an entity itself."""
-    values = waiting = checkpointed(values.select("value").distinct())
+    """(value, surrogate) for entities and words of names (`values`): no surrogate twice, and none that is a value itself.
+
+    `given` is the gender of the title before a given name, else null.  A word that has both is drawn without gender.
+    """
+    gender = F.when(F.min("given") == F.max("given"), F.min("given")).alias("given")
+    values = waiting = checkpointed(values.groupBy("value").agg(gender))
     taken = checkpointed(values.limit(0).select("value", F.col("value").alias("surrogate")))
     for tries in range(_TRIES):
-        drawn = waiting.select("value", surrogate(F.col("value"), F.lit(key), F.lit(str(tries))).alias("surrogate"))
+        drawn = waiting.select("value", surrogate(F.col("value"), F.col("given"), F.lit(key), F.lit(str(tries))).alias("surrogate"))
         free = (drawn.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
                 .join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("value").alias("value")))
         taken = checkpointed(taken.unionByName(free))
@@ -118,20 +133,45 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     raise ValueError("some kind of entity has about as many members as its form allows")
 
 
+def _members(found: DataFrame) -> DataFrame:
+    """`found` (_doc, value) with the words of names, in lower case, in place of persons; `given` as in `assign_surrogates`."""
+    person = F.col("value").rlike(f"^{_PERSON}$")
+    title = F.regexp_extract("value", f"^{_TITLE}", 0)
+    gender = F.when(title.rlike(rf"(?<!\p{{L}})(?:{_TITLES['woman']})(?!\p{{L}})"), "woman").when(
+        title.rlike(rf"(?<!\p{{L}})(?:{_TITLES['man']})(?!\p{{L}})"), "man")
+    name = F.substring("value", F.length(title) + 1, F.length("value"))
+    words = (found.where(person).select("_doc", name.alias("name"), gender.alias("gender"))
+             .select("_doc", "gender", F.regexp_extract_all("name", F.lit(_WORD + "(?=.* )"), F.lit(0)).alias("first"),
+                     F.explode(F.regexp_extract_all("name", F.lit(_WORD), F.lit(0))).alias("word")))
+    return found.where(~person).select("_doc", "value", F.lit(None).cast("string").alias("given")).unionByName(
+        words.select("_doc", F.lower("word").alias("value"), F.when(F.array_contains("first", F.col("word")), F.col("gender")).alias("given")))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """`documents` with surrogates for e-mail addresses, keys, secrets, IP addresses, card, identity and phone
-    numbers, and names after a title; all other text is unchanged.
+    numbers, and names; all other text is unchanged.
+
+    A name is found after a title.  Each of its words is then replaced wherever the document has it with a capital
+    letter, so later mentions without the title still fit; initials stay.
 
     Takes doc_id and text; all columns are kept.  The same `key` gives the same surrogates for the same documents.
     Null and empty texts stay as they are, and a repeated row is changed in the same way each time.
     """
-    entities = lambda: F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     has = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(_ANY), F.lit(False))
-    found = checkpointed(documents.where(has).select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(entities())).alias("value")).distinct())
-    pairs = F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new")
-    known = found.join(assign_surrogates(found, key), "value").groupBy("_doc").agg(pairs)
-    between = F.split("text", _ANY)
-    text = let(entities(), lambda old: F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.coalesce(F.try_element_at("_new", F.get(old, i)), F.lit("")))), ""))
-    changed = documents.where(has).join(known, F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("text", text)
+    doc = F.coalesce(F.col("doc_id").cast("string"), F.md5("text"))
+    found = documents.where(has).select(doc.alias("_doc"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))).alias("value"))
+    members = checkpointed(_members(checkpointed(found.distinct())).distinct())
+    pairs = F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_new")
+    known = members.join(assign_surrogates(members, key), "value").groupBy("_doc").agg(pairs, F.max(_is_name(F.col("value"))).alias("_named"))
+    # Only documents with names are cut at every word that may be one.
+    cut = F.when(F.col("_named"), f"{_ENTITY}|{_WORD}").otherwise(_ENTITY)
+
+    def replaced(old: Column) -> Column:
+        new = F.try_element_at("_new", F.lower(old))
+        return F.when(_is_name(old), F.coalesce(F.when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new)), old)).otherwise(
+            F.coalesce(F.try_element_at("_new", old), F.lit("")))
+
+    text = let(F.regexp_extract_all("text", cut, F.lit(0)), lambda old: F.array_join(F.transform(F.split("text", cut), lambda part, i: F.concat(
+        part, F.coalesce(replaced(F.get(old, i)), F.lit("")))), ""))
+    changed = documents.where(has).join(known, doc == F.col("_doc")).withColumn("text", text)
     return documents.where(~has).unionByName(changed.select(documents.columns))
