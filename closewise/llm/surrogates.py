@@ -88,23 +88,26 @@ def _is_name(value: Column) -> Column:
     return value.rlike(r"^[\p{L}\p{M}]+$")
 
 
-def _name(word: Column, given: Column, key: Column, tries: Column) -> Column:
-    """An invented name in the same script and lower case; `given` is the gender that a given name shows, or null."""
-    seed = F.sha2(F.concat_ws("\n", key, word, tries), 256)
+def _name(word: Column, given: Column, key: Column, tries: int) -> Column:
+    """An invented name in the same script and lower case; `given` is the gender that a given name shows, or null.
+
+    Names get longer with the tries, so there are enough for any number of people.
+    """
+    seed = F.sha2(F.concat_ws("\n", key, word, F.lit(str(tries))), 256)
 
     def made(script: str) -> Column:
         syllables = _SYLLABLES[script].split()
         ending = F.when(given == "woman", _ENDINGS[script, "woman"]).when(given == "man", _ENDINGS[script, "man"]).otherwise("")
-        return let(seed, lambda s: F.concat(*[F.get(F.array(*map(F.lit, syllables)), _draw(s, i, len(syllables))) for i in range(4)], ending))
+        return let(seed, lambda s: F.concat(*[F.get(F.array(*map(F.lit, syllables)), _draw(s, i, len(syllables))) for i in range(4 + tries // 3)], ending))
 
     return F.when(word.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
 
-def surrogate(value: Column, given: Column, key: Column, tries: Column) -> Column:
+def surrogate(value: Column, given: Column, key: Column, tries: int) -> Column:
     """The surrogate of an entity or a word of a name at the given try.  Its kind shows in the value itself."""
     stays = F.regexp_extract(value, _STAYS, 0)
     rest = F.substring(value, F.length(stays) + 1, F.length(value))
-    seed = F.sha2(F.concat_ws("\n", key, rest, tries), 256)
+    seed = F.sha2(F.concat_ws("\n", key, rest, F.lit(str(tries))), 256)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (1 + _draw(seed, i, 254)).cast("string")), ".")
     ending = F.regexp_extract(value, r"\.\p{L}+$", 0)
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -123,7 +126,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     values = waiting = checkpointed(values.groupBy("value").agg(gender))
     taken = checkpointed(values.limit(0).select("value", F.col("value").alias("surrogate")))
     for tries in range(_TRIES):
-        drawn = waiting.select("value", surrogate(F.col("value"), F.col("given"), F.lit(key), F.lit(str(tries))).alias("surrogate"))
+        drawn = waiting.select("value", surrogate(F.col("value"), F.col("given"), F.lit(key), tries).alias("surrogate"))
         free = (drawn.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
                 .join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("value").alias("value")))
         taken = checkpointed(taken.unionByName(free))
