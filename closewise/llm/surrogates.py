@@ -18,9 +18,9 @@ _TITLES = {
     "woman": "Mrs|MRS|Ms|MS|Miss|Madam|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|Dra|Senhora|Dona|Signora|Signorina"
              "|[Гг]-жа|[Гг]оспожа",
     "man": r"Mr|MR|Messrs|Sir|Lord|Herrn?|Monsieur|M(?=\. )|Señor|Sr|Don|Senhor|Signor|Sig|[Гг]-н|[Гг]осподин",
-    "either": r"Mx|Dr|DR|Doctor|Prof|Professor|Rev|Reverend|Docteur|Professeur|Doktor|Professorin|Dott|Dottor|Profesora?|Doctora|[Дд]октор|[Пп]рофессор"
-              r"|(?:med|phil|jur|rer|nat)(?=\.)"}
-_TITLE = rf"(?=[\p{{Lu}}гдпmpjrn])(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(_TITLES.values())})(?:\.\s{{0,3}}|\s{{1,3}}))++"
+    "either": r"Mx|Dr|DR|Doctor|Prof|Professor|Rev|Reverend|Docteur|Professeur|Doktor|Professorin|Dott|Dottor|Profesora?|Doctora|[Дд]октор|[Пп]рофессор"}
+_TITLE = (rf"(?=[MLDFSHPRГгДдПп])(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(_TITLES.values())})(?:\.\s{{0,3}}|\s{{1,3}})"
+          r"(?:(?:med|phil|jur|rer|nat)\.\s{0,3})*+)++")
 # Words that follow a name or "Dr." for "Drive" at the start of a sentence, and are no names.
 _NO_NAME = r"(?!(?:The|This|That|These|Those|They|It|We|And|But|If|There|When|Der|Die|Das|Und|Les|Il|Elle|Los|Las)(?!\p{L}))"
 _WORD = r"(?<![\p{L}\p{M}\p{N}_])\p{Lu}[\p{L}\p{M}]+"
