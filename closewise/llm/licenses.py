@@ -49,7 +49,11 @@ KNOWN_LICENSES = [
 # Spellings that licence texts use alike, as patterns over lower-case text.
 _ALIKE = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("https", "http"),
           ("copyright owners?", "copyright holders"), ("and/or", "and"), ("&", " and ")]
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright|\(c\)|©)[^\n]*$|^\W*all rights reserved\W*$"
+# A line that names a holder.  Licence texts also have lines that start with the word, as in "copyright notice".
+_TEXT_GOES_ON = (r"(?:and|or|on|in|if|is|are|as|of|to|by|for|that|may|law|laws|license|licence|notices?|holders?|owners?|ownership|interest|treaty|resulting|statements?"
+                 r"|disclaimer|permission|including|doctrines|protection|rights?|the(?:[ \t]+(?:software|library|program|work)|[ \t]*$))")
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[\[<{])|copyright[ \t]+(?!" + _TEXT_GOES_ON + r"(?![\p{L}\p{N}]))\p{L}"
+                   r"|(?:\(c\)|©)[ \t]*(?:copyright[ \t]*)?\d{4})[^\n]*$|^\W*all rights reserved\W*$")
 _NOTICE = r"(?i)licen[cs]e|public domain"
 
 
