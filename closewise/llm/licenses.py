@@ -2,53 +2,76 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence texts, from the permission to the disclaimer, by their SPDX names.
-_AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
-          "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
-          "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
-          "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
-_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-        "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
-        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
-        "Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice "
-        "shall be included in all copies or substantial portions of the Software. ")
-_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
-_ISC_AS_IS = (" THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
-              "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
-              "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
-              "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
-              "THIS SOFTWARE.")
-_NOTICE_STAYS = ", provided that the above copyright notice and this permission notice appear in all copies."
+# Whole licence texts in files named by their SPDX names.
+_TEXTS = Path(__file__).with_name("license_texts")
+_END = "END OF TERMS AND CONDITIONS"     # what follows says how to apply the licence, and is often left out
+# Titles that are put above texts that have none.
+_TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"], "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+           "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"], "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+           "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License", "The BSD License"]}
 _APACHE_HEADER = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
                   "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
                   "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
                   "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
                   "governing permissions and limitations under the License.")
 
-KNOWN_LICENSES = [
-    ("MIT", _MIT + _AS_IS),
-    ("MIT", "MIT License " + _MIT + _AS_IS),
-    ("ISC", _ISC_GRANT + _NOTICE_STAYS + _ISC_AS_IS),
-    ("ISC", "ISC License " + _ISC_GRANT + _NOTICE_STAYS + _ISC_AS_IS),
-    ("0BSD", _ISC_GRANT + "." + _ISC_AS_IS),
-    ("Apache-2.0", _APACHE_HEADER),
-    # Notices that name a licence in one sentence.
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-]
+
+
+def _named() -> list[tuple[str, str]]:
+    """SPDX names and how a sentence names the licence."""
+    names = [("MIT", "MIT License"), ("ISC", "ISC License"), ("0BSD", "Zero-Clause BSD License"), ("Unlicense", "Unlicense"),
+             ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("OFL-1.1", "SIL Open Font License, Version 1.1")]
+    for short, title, versions in [("Apache", "Apache License", "1.0 1.1 2.0"), ("MPL", "Mozilla Public License", "1.0 1.1 2.0"), ("EPL", "Eclipse Public License", "1.0 2.0")]:
+        for v in versions.split():
+            names += [(f"{short}-{v}", x) for x in (f"{title}, Version {v}", f"{title} {v}", f"{title} v{v}", f"{short} {v}", f"{short} {v} License")]
+    for short, title, versions in [("GPL", "General Public License", "1.0 2.0 3.0"), ("LGPL", "Lesser General Public License", "2.1 3.0"),
+                                   ("LGPL", "Library General Public License", "2.0"), ("AGPL", "Affero General Public License", "3.0")]:
+        for v in versions.split():
+            for shown in {v, v.removesuffix(".0")}:
+                for x in (f"GNU {title}, version {shown}", f"GNU {title} {shown}", f"GNU {title} v{shown}", f"GNU {short} version {shown}", f"GNU {short} v{shown}",
+                          f"{short} version {shown}", f"{short} v{shown}", f"{short} {shown}", f"{short}-{shown}", f"{short}v{shown}"):
+                    names += [(f"{short}-{v}-only", x), (f"{short}-{v}-only", x + " only")]
+                    names += [(f"{short}-{v}-or-later", x + later) for later in (" or later", " or any later version", " or (at your option) any later version")]
+    long = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for parts in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        title = "Creative Commons " + "-".join(long[x] for x in parts.split("-"))
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            names += [(f"CC-{parts}-{v}", x) for x in (f"CC {parts} {v}", f"CC {parts} {v} License", f"{title} {v}", f"{title} {v} License",
+                                                      f"{title} {v} International License")]
+    return names
+
+
+def _known() -> list[tuple[str, str]]:
+    """Names and texts: whole licences, MIT first, with and without title and appendix; and notices of one sentence."""
+    known = []
+    for path in sorted(_TEXTS.glob("*.txt"), key=lambda p: (p.stem != "MIT", p.stem)):
+        name, text = path.stem, path.read_text(encoding="utf-8").strip()
+        known += [(name, text), *((name, f"{title}\n\n{text}") for title in _TITLES.get(name, []))]
+        if _END in text:
+            known += [(name, text[:text.index(_END)]), (name, text[:text.index(_END) + len(_END)])]
+    known.append(("Apache-2.0", _APACHE_HEADER))
+    known += [(name, f"{start}{verb} under {the}{title}.") for name, title in _named() for the in ("", "the ")
+              for start in ("", "This work is ", "This software is ", "This project is ", "This program is ", "This file is ") for verb in ("Licensed", "Released", "Distributed")]
+    known += [("CC0-1.0", f"Released into the public domain under {x}.") for x in ("CC0 1.0", "CC0", "CC0 1.0 Universal")]
+    return known + [("CC0-1.0", f"{verb} under {x}.") for verb in ("Licensed", "Released") for x in ("CC0 1.0", "CC0", "CC0 1.0 Universal")]
+
+
+KNOWN_LICENSES = _known()
 
 # Spellings that licence texts use alike, as patterns over lower-case text.
 _ALIKE = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("https", "http"),
-          ("copyright owners?", "copyright holders"), ("and/or", "and"), ("&", " and ")]
+          (r"copyright\s+(?:owner|holder)(?:s|\(s\))?", "copyright holder"), ("and/or", "and"), ("&", " and ")]
+# Wording of the BSD licences that names the holder, and addresses in the GNU ones, after punctuation is gone.
+_HOLDERS = [(r" [\da-d] (redistributions (?:of source|in binary)|neither the name)", " $1"),
+            (r"neither the names? of .{1,150}? nor the names of (?:its |their |any )?contributors", "neither the name of the holder nor the names of contributors"),
+            (r"software is provided by .{1,150}? as is", "software is provided by the holder as is"),
+            (r"in no event shall .{1,150}? be liable", "in no event shall the holder be liable")]
+_ADDRESS = r" (?:free software foundation inc )?(?:51 franklin|59 temple|675 mass)[^\n]{1,60}? usa\b"
 # A line that names a holder.  Licence texts also have lines that start with the word, as in "copyright notice".
 _TEXT_GOES_ON = (r"(?:and|or|on|in|if|is|are|as|of|to|by|for|that|may|law|laws|license|licence|notices?|holders?|owners?|ownership|interest|treaty|resulting|statements?"
                  r"|disclaimer|permission|including|doctrines|protection|rights?|the(?:[ \t]+(?:software|library|program|work)|[ \t]*$))")
@@ -62,7 +85,12 @@ def canonical(text: Column) -> Column:
     text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
     for spelling, common in _ALIKE:
         text = F.regexp_replace(text, spelling, common)
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    bsd = text
+    for wording, common in _HOLDERS:
+        bsd = F.regexp_replace(bsd, wording, common)
+    return F.trim(F.when(text.contains("redistributions of source"), bsd)
+                  .when(text.contains("free software foundation"), F.regexp_replace(text, _ADDRESS, " ")).otherwise(text))
 
 
 def find_licenses(documents: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENSES) -> DataFrame:
