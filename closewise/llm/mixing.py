@@ -48,7 +48,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
     """`documents` repeated so that sources reach their target weights, in random order, with `copy` (0, 1, ...).
 
     Takes doc_id, text and source; all columns are kept, but one named copy is replaced.  The number of copies
-    of a document is a Poisson draw, made by inverting the distribution at a hash of its id and `seed`; so it is
+    of a document is a Poisson draw, made by inverting the distribution at a hash of its id (or its text, if it has no id) and `seed`; so it is
     the same however the rows are dealt.  Its mean is the rate of the source (see `repetition_rates`).  Rows
     without a source are a source of their own.
     """
@@ -56,9 +56,9 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
     rates = (repetition_rates(documents, weights, epochs).withColumn("_draws", draws)
              .select(F.col("source").alias("_source"), "_draws", _chances(F.col("rate") / F.col("_draws")).alias("_chances")))
     drawn = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, i: n + let(
-        _uniform("doc_id", F.lit(seed), i), lambda u: F.size(F.filter("_chances", lambda c: c <= u))))
+        F.when(F.col("doc_id").isNull(), _uniform("text", F.lit(seed), i)).otherwise(_uniform("doc_id", F.lit(seed), i)), lambda u: F.size(F.filter("_chances", lambda c: c <= u))))
     kept = documents.drop("copy")
     copies = (kept.join(rates, kept.source.eqNullSafe(rates._source)).withColumn("_n", drawn).where("_n > 0")
               .select(*kept.columns, F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy")))
-    place = F.xxhash64(F.lit(seed), "doc_id", "copy")
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text", "copy")).otherwise(F.xxhash64(F.lit(seed), "doc_id", "copy"))
     return copies.repartition(place).sortWithinPartitions(place)

@@ -222,9 +222,19 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`documents` with one document of each group of similar ones, that with the smallest doc_id.
+    """`documents` with one row of each group of similar ones, that with the smallest doc_id.
 
-    Documents without words are all kept, as they are similar to nothing.  All columns are kept.
+    Rows without a doc_id are told apart by a digest of their text, and come after those with one.  Of a row given
+    several times, one stays.  Documents without words are all kept, as they are similar to nothing.  All columns
+    are kept.
     """
-    first = similar_documents(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    row = F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    keyed = documents.withColumn("_row", row)
+    first = checkpointed(similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+                         .where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row"))
+                         .agg((F.count_if(F.col("n_shingles") > 0) > 1).alias("repeated")))
+    repeated = first.where("repeated")
+    if repeated.isEmpty():
+        return keyed.join(first, "_row", "left_semi").select(documents.columns)
+    once = keyed.join(first.where("not repeated"), "_row", "left_semi")
+    return once.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row", "text"])).select(documents.columns)

@@ -86,3 +86,9 @@ def test_search_equals_scoring_every_document(spark, data_dir, monkeypatch):
         want = sorted((d for d in score if score[d] > 0), key=lambda d: (-round(score[d], 9), d))[:7]
         assert [d for d, _ in got[q]] == want and all(abs(s - score[d]) < 1e-6 for d, s in got[q])
     assert search_documents(docs.limit(0), queries).count() == 0
+
+
+def test_documents_without_id_are_drawn_one_by_one(spark):
+    df = spark.createDataFrame([(None, f"text {i:03}", "s") for i in range(400)], "doc_id long, text string, source string")
+    copies = Counter(r.text for r in mix_sources(df).collect())
+    assert 200 < len(copies) < 300 and len(set(copies.values())) > 2

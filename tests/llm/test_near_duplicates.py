@@ -90,3 +90,9 @@ def test_keeps_one_of_each_group(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    rows = [(None, "a b c d e f g"), (None, "quite other words"), (None, "quite other words"), (4, "one more text"), (4, "one more text"), (9, "A b c d e f g"), (None, ""), (None, "")]
+    out = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in out) == [(0, ""), (0, ""), (0, "quite other words"), (4, "one more text"), (9, "A b c d e f g")]
