@@ -124,17 +124,32 @@ def possible_pairs(bits: np.ndarray, spare: np.ndarray, sizes: np.ndarray, order
         yield sides[0][i], sides[1][j]
 
 
+def _overlaps(token: np.ndarray, start: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many tokens each pair of sets shares.  `token` has the sets' numbered tokens one after the other."""
+    def keys(k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair, n = np.repeat(np.arange(len(k)), sizes[k]), sizes[k]
+        at = np.arange(len(pair)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[k], n)
+        return pair, pair * (int(token.max()) + 1) + token[at]
+
+    (_, a), (pair, b) = keys(i), keys(j)
+    found = a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b
+    return np.bincount(pair[found], minlength=len(i))
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int, left: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of the non-empty `sets` (sorted distinct tokens) with Jaccard similarity of `percent` or more."""
     if not len(sets):
         return
     bits, spare = bitmaps(sets)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    start = np.cumsum(sizes) - sizes
+    _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    folded = (times > 1).sum() > 64 * bits.shape[1]
     order = np.lexsort((sizes, [s[0] for s in sets]))    # near copies mostly share their smallest token
     for i, j in possible_pairs(bits, spare, sizes, order, percent, left):
-        doubt = np.flatnonzero(np.minimum(spare[i], spare[j]) > 0)
-        sure = np.ones(len(i), dtype=bool)
-        for k in doubt:
-            both = len(np.intersect1d(sets[i[k]], sets[j[k]], assume_unique=True))
-            sure[k] = (100 + percent) * both >= percent * (sizes[i[k]] + sizes[j[k]])
+        # Where tokens share bits, also tokens of different sets may, so only the sets themselves can tell.
+        sure, step = np.ones(len(i), dtype=bool), max(1, WORK_BYTES // 16 // int(sizes.max()))
+        for k in range(0, len(i) if folded else 0, step):
+            a, b = i[k:k + step], j[k:k + step]
+            sure[k:k + step] = (100 + percent) * _overlaps(token, start, sizes, a, b) >= percent * (sizes[a] + sizes[b])
         yield i[sure], j[sure]

@@ -92,6 +92,13 @@ def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_different_tokens_on_one_bit_are_no_overlap(monkeypatch):
+    monkeypatch.setattr("closewise.llm.signature_tree.BITMAP_BYTES", 8)     # 64 bits for 128 tokens
+    sets = [np.arange(k, k + 10, dtype=np.uint64) for k in (0, 64)] * 2 + [np.arange(10, 64, dtype=np.uint64), np.arange(74, 128, dtype=np.uint64)] * 2
+    got = {tuple(sorted((int(a), int(b)))) for i, j in similar_pairs(sets, 90) for a, b in zip(i, j)}
+    assert got == {(0, 2), (1, 3), (4, 6), (5, 7)}
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f g"), (None, "quite other words"), (None, "quite other words"), (4, "one more text"), (4, "one more text"), (9, "A b c d e f g"), (None, ""), (None, "")]
     out = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
