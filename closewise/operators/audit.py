@@ -58,12 +58,13 @@ def failed_sources(manifest: DataFrame) -> DataFrame:
                 detail=F.format_string("%d sales files could not be read", F.col("n")))
 
 
-def empty_sources(manifest: DataFrame, sales_rows: DataFrame, periods: Column, limit: int) -> DataFrame:
-    """`manifest` is the reconcile manifest with file names."""
+def empty_sources(manifest: DataFrame, commissions: DataFrame, periods: Column, limit: int) -> DataFrame:
+    """`manifest` is the reconcile manifest with file names, `commissions` the sums of each file."""
     cand = (manifest.filter((F.col("layout").isNull() | ~F.col("layout").isin("ledger", "skip"))
                             & ~F.col("status").isin("unreadable", "no_sheet"))
             .filter(~F.lower("file_name").endswith(".pdf")).select("file_id"))
-    filled = sales_rows.filter(F.array_contains(periods, F.col("period"))).select("file_id").distinct()
+    filled = (commissions.filter((F.col("n_receipts") > 0) & F.array_contains(periods, F.col("period")))
+              .select("file_id").distinct())
     empty = cand.join(filled, "file_id", "left_anti")
     a = empty.agg(F.count(F.lit(1)).alias("n"), _ids_text("file_id").alias("ex"))
     return _row(a, "integrity", "empty_sources", _status(F.col("n") > limit, "warning"), F.col("n"), F.col("ex"),

@@ -89,8 +89,8 @@ def receipt_spec(headers: DataFrame, column_map: DataFrame, expected: list[str])
     present = (resolved.filter(F.col("field") == "expected")
                .groupBy("file_id").agg(F.collect_set("header").alias("present")))
     tipo = F.lit("tipo")
-    producto = F.array_position(F.transform("header", lambda c: strip(c)), F.lit("Producto"))
-    spec = (headers.select("file_id", "header", producto.alias("_producto"))
+    at = lambda name: F.nullif(F.array_position(F.transform("header", lambda c: strip(c)), F.lit(name)), F.lit(0)) - 1
+    spec = (headers.select("file_id", "header", at("Producto").alias("_producto"), at("Empresa").alias("_empresa"))
             .join(column_names(headers), "file_id")
             .join(singles, "file_id", "left").join(groups, "file_id", "left").join(present, "file_id", "left"))
     exp = F.array(*[F.lit(h) for h in expected]).cast("array<string>")
@@ -100,7 +100,8 @@ def receipt_spec(headers: DataFrame, column_map: DataFrame, expected: list[str])
         *[f"pos_{f}" for f in RECEIPT_FIELDS],
         *[F.coalesce(F.col(g), F.array().cast("array<int>")).alias(g) for g in RECEIPT_GROUPS],
         missing.alias("missing_expected"),
-        F.when(F.col("_producto") > 0, (F.col("_producto") - 1).cast("int")).alias("pos_product_exact"),
+        F.col("_producto").cast("int").alias("pos_product_exact"),
+        F.col("_empresa").cast("int").alias("pos_company_code"),
         (fold(F.try_element_at("header", F.col("pos_type") + 1)) == tipo).alias("type_is_tipo"),
     )
 
@@ -137,4 +138,6 @@ def sales_spec(headers: DataFrame, column_map: DataFrame, layouts) -> DataFrame:
         agg.append(F.min_by(F.when(F.col("field") == f, F.struct("header", "position")),
                             F.when(F.col("field") == f, F.col("header_rank"))).alias(f))
     spec = resolved.groupBy("file_id").agg(*agg)
-    return headers.select("file_id", "layout").join(spec, "file_id", "left")
+    product = F.nullif(F.array_position("header", F.lit("Producto")), F.lit(0)) - 1
+    return (headers.select("file_id", "layout", product.cast("int").alias("product_pos"))
+            .join(spec, "file_id", "left"))

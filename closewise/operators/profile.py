@@ -42,14 +42,13 @@ def compare_resends(inbox_files: DataFrame, reconcile_manifest: DataFrame) -> Da
                     (F.col("rows_a") == F.col("rows_b")).alias("same")))
 
 
-def ingest_manifest(reconcile_manifest: DataFrame, sales_rows: DataFrame, commissions: DataFrame,
-                    layouts) -> DataFrame:
+def ingest_manifest(reconcile_manifest: DataFrame, commissions: DataFrame, layouts) -> DataFrame:
     """Per sales or statement file: status, receipts extracted, and the periods and companies found."""
     files = reconcile_manifest.filter(F.col("layout").isin(*layouts)).select("file_id", "layout", "status")
-    n = sales_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_receipts"))
-    found = commissions.groupBy("file_id").agg(F.array_sort(F.collect_set("period")).alias("periods"),
+    found = commissions.groupBy("file_id").agg(F.sum("n_receipts").alias("n_receipts"),
+                                               F.array_sort(F.collect_set("period")).alias("periods"),
                                                F.array_sort(F.collect_set("company")).alias("companies"))
-    j = files.join(n, "file_id", "left").join(found, "file_id", "left")
+    j = files.join(found, "file_id", "left")
     ok = F.col("status") == "ok"
     return j.select("file_id", "layout", "status",
                     F.when(ok, F.coalesce("n_receipts", F.lit(0))).otherwise(0).cast("bigint").alias("n_receipts"),

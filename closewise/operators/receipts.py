@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from closewise.functions.text import cell
 from closewise.operators.headers import RECEIPT_FIELDS, RECEIPT_GROUPS
 
-SPEC_COLUMNS = ["names", "n_columns", *RECEIPT_GROUPS, "missing_expected", "pos_product_exact", "type_is_tipo"]
+SPEC_COLUMNS = ["names", "n_columns", *RECEIPT_GROUPS, "missing_expected", "pos_product_exact",
+                "pos_company_code", "type_is_tipo"]
 
 
 def receipt_rows(data: DataFrame, spec: DataFrame) -> DataFrame:

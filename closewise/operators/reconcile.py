@@ -101,34 +101,49 @@ def raw_items(merged: DataFrame, totals: DataFrame, s: Settings) -> DataFrame:
 
     Keys found only in the ledger give no item; items zero on both sides are dropped.
     """
-    stats = merged.select("company", "period", "n_receipts",
-                          F.explode(F.array(F.struct(F.lit(s.income_class).alias("account_class"),
-                                                     F.col("income").alias("stats")),
-                                            F.struct(F.lit(s.ceded_class).alias("account_class"),
-                                                     F.col("ceded").alias("stats")))).alias("u"))
-    stats = stats.select("company", "period", "u.account_class", "u.stats", "n_receipts")
-    j = stats.join(totals.select("company", "period", "account_class", "total", "detail"),
+    return compared(merged, totals, s).filter(~((F.col("stats") == 0) & (F.col("ledger") == 0)))
+
+
+def _by_class(merged: DataFrame, s: Settings, *keep: str) -> DataFrame:
+    """Commission figures with one row per account class."""
+    classes = F.array(*[F.struct(F.lit(c).alias("account_class"), F.col(side).alias("stats"))
+                        for c, side in ((s.income_class, "income"), (s.ceded_class, "ceded"))])
+    return (merged.select("company", "period", *keep, F.explode(classes).alias("u"))
+            .select("company", "period", "u.account_class", "u.stats", *keep))
+
+
+def compared(merged: DataFrame, totals: DataFrame, s: Settings) -> DataFrame:
+    """Unrounded statistics and ledger of every company, period and class of the statistics, graded."""
+    j = _by_class(merged, s, "n_receipts").join(totals.select("company", "period", "account_class", "total", "detail"),
                    ["company", "period", "account_class"], "left")
     total = F.coalesce(F.col("total"), F.lit(0).cast("decimal(18,4)"))
     ledger = F.when(F.col("account_class") == s.income_class, F.abs(total)).otherwise(total)
     j = (j.withColumn("ledger", ledger)
-         .withColumn("detail", F.coalesce("detail", F.create_map().cast("map<string,decimal(18,4)>")))
-         .filter(~((F.col("stats") == 0) & (F.col("ledger") == 0))))
+         .withColumn("detail", F.coalesce("detail", F.create_map().cast("map<string,decimal(18,4)>"))))
     diff = F.col("stats") - F.col("ledger")
     pct = F.when(F.col("ledger") == 0, F.lit(100).cast("decimal(38,6)")).otherwise(
         F.try_divide(diff * 100, F.col("ledger")))
-    return j.withColumn("diff", diff).withColumn("pct", pct)
+    j = j.withColumn("diff", diff).withColumn("pct", pct)
+    status, severity = grade(F.col("stats"), F.col("ledger"), F.col("diff"), s)
+    reason = reason_code(F.col("stats"), F.col("ledger"), F.col("diff"), s)
+    return j.withColumn("status", status).withColumn("severity", severity).withColumn("reason", reason)
+
+
+def rounded(raw: DataFrame) -> DataFrame:
+    """Items as published, without number or explanation: money rounded to cents and pct to one place."""
+    return raw.select("company", "period", "account_class", round2(F.col("stats")).alias("stats"),
+                      round2(F.col("ledger")).alias("ledger"), round2(F.col("diff")).alias("diff"),
+                      F.round("pct", 1).cast("double").alias("pct"), "status", "severity", "reason",
+                      F.transform_values("detail", lambda k, v: round2(v)).alias("detail"))
 
 
 def items(raw: DataFrame, s: Settings) -> DataFrame:
-    """Graded, explained and numbered items with money rounded to cents and pct to one place."""
-    st, sev = grade(F.col("stats"), F.col("ledger"), F.col("diff"), s)
-    reason = reason_code(F.col("stats"), F.col("ledger"), F.col("diff"), s)
+    """Explained and numbered items with money rounded to cents and pct to one place."""
+    reason = F.col("reason")
     subs = F.when(reason == "small", F.array_sort(F.map_keys(F.map_filter("detail", lambda k, v: v != 0)))) \
         .otherwise(F.array().cast("array<string>"))
     higher = F.when(reason == "large", F.when(F.col("diff") > 0, "statistics").otherwise("ledger"))
-    x = (raw.withColumn("status", st).withColumn("severity", sev).withColumn("reason", reason)
-         .withColumn("subaccounts", subs).withColumn("higher_side", higher))
+    x = raw.withColumn("subaccounts", subs).withColumn("higher_side", higher)
     x = x.withColumn("explanation", explanation(F.col("reason"), F.col("stats"), F.col("ledger"), F.col("diff"),
                                                 F.col("pct"), F.col("subaccounts"), F.col("higher_side")))
     cls_order = F.when(F.col("account_class") == s.income_class, 0).otherwise(1)
@@ -193,9 +208,62 @@ def ledger_without_statistics(ledger: DataFrame, merged: DataFrame, s: Settings)
 
     These keys give no reconciliation item, so they are listed on their own.
     """
-    stats = merged.select("company", "period", F.explode(F.array(
-        F.struct(F.lit(s.income_class).alias("account_class"), F.col("income").alias("v")),
-        F.struct(F.lit(s.ceded_class).alias("account_class"), F.col("ceded").alias("v")))).alias("u"))
-    keys = stats.select("company", "period", "u.account_class").distinct()
+    keys = _by_class(merged, s).select("company", "period", "account_class").distinct()
     missing = ledger.join(keys, ["company", "period", "account_class"], "left_anti")
     return missing.select("company", "period", "account_class", round2(F.col("total")).alias("total"), "n_lines")
+
+
+def carry_forward(merged: DataFrame, totals: DataFrame, s: Settings) -> DataFrame:
+    """Differences carried from month to month, per company with statistics and account class.
+
+    A commission booked a month late opens a difference and clears it again; `open_since` is the first month of an
+    unbroken run of open ones.  A month that only one side knows counts with 0 on the other.
+    """
+    both = (_by_class(merged, s).withColumn("ledger", F.lit(0).cast("decimal(18,4)"))
+            .unionByName(totals.join(merged.select("company").distinct(), "company", "left_semi")
+                         .select("company", "period", "account_class", F.lit(0).cast("decimal(18,2)").alias("stats"),
+                                 F.when(F.col("account_class") == s.income_class, F.abs("total"))
+                                 .otherwise(F.col("total")).alias("ledger"))))
+    months = (both.groupBy("company", "account_class", "period")
+              .agg(F.sum("stats").alias("stats"), F.sum("ledger").alias("ledger"))
+              .filter((F.col("stats") != 0) | (F.col("ledger") != 0))
+              .withColumn("diff", F.col("stats") - F.col("ledger")))
+    line = Window.partitionBy("company", "account_class").orderBy("period")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = months.withColumn("closing", F.sum("diff").over(so_far))
+    x = x.withColumn("opening", F.col("closing") - F.col("diff"))
+    state = (F.when(F.abs("closing") >= s.match_abs, "open").when(F.abs("opening") >= s.match_abs, "cleared")
+             .otherwise("even"))
+    x = x.withColumn("state", state).withColumn("run", F.count_if(F.col("state") != "open").over(so_far))
+    run = Window.partitionBy("company", "account_class", "run")
+    since = F.min(F.when(F.col("state") == "open", F.col("period"))).over(run)
+    return x.select("company", "account_class", "period", *[round2(F.col(c)).alias(c) for c in (
+        "stats", "ledger", "opening", "diff", "closing")], "state",
+        F.when(F.col("state") == "open", since).alias("open_since"))
+
+
+def statement_only_figures(statements: DataFrame, commissions: DataFrame) -> DataFrame:
+    """Income per month of companies that no sales file of their own reports, in the form of merged commissions.
+
+    `statements` are the amounts read from statements, `commissions` those of all files.  Statements carry no ceded
+    commission, so that is 0.
+    """
+    with_files = (commissions.filter(F.col("priority") == 1)
+                  .join(statements.select("file_id").distinct(), "file_id", "left_anti").select("company").distinct())
+    return (statements.join(with_files, "company", "left_anti").groupBy("company", "period")
+            .agg(F.sum("income").cast("decimal(18,2)").alias("income"))
+            .select("company", "period", "income", F.lit(0).cast("decimal(18,2)").alias("ceded"),
+                    F.lit(0).cast("bigint").alias("n_receipts")))
+
+
+def compare_readings(before: DataFrame, after: DataFrame, s: Settings) -> DataFrame:
+    """Items of a close before and after more of its amounts were read (both as given by `compared`)."""
+    key = ["company", "period", "account_class"]
+    none = (F.col("stats") == 0) & (F.col("ledger") == 0)
+    old = before.select(*key, F.col("stats").alias("stats_before"), F.when(none, 0).otherwise(F.col("diff"))
+                        .alias("diff_before"), F.when(~none, F.col("status")).alias("status_before"))
+    j = after.join(old, key).filter(~((F.col("stats_before") == 0) & none))
+    return j.select(*key, *[round2(F.col(c)).alias(c) for c in ("ledger", "stats_before", "diff_before")],
+                    "status_before", round2(F.col("stats")).alias("stats"), round2(F.col("diff")).alias("diff"), "status",
+                    (F.coalesce(F.col("status_before").isin("warning", "mismatch"), F.lit(False))
+                     & (F.col("status") == "match")).alias("explained"))

@@ -39,8 +39,8 @@ def _empty() -> Column:
     return F.array().cast(f"array<{_CHANGE}>")
 
 
-def repair(rows: DataFrame, placeholder: str) -> DataFrame:
-    """Receipt rows with the repaired cell array `fixed` and the array `changes`.
+def repair(rows: DataFrame, placeholder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Receipt rows with the repaired cell array `fixed` and the array `changes`, and the columns `keep` as they are.
 
     Each cell goes through the five fixes inside one expression; the few values
     one fix needs from other cells (the tax id, the three commissions) are
@@ -50,7 +50,7 @@ def repair(rows: DataFrame, placeholder: str) -> DataFrame:
     width = F.greatest(F.size("cells"), F.coalesce(F.col("n_columns"), F.lit(0)))
     pad = F.array_repeat(F.lit(None).cast("string"), width - F.size("cells"))
     x = rows.select("file_id", "row_no", "cell_types", "names", "number_fix", "date_fix",
-                    *[f"pos_{f}" for f in RECEIPT_FIELDS], F.concat("cells", pad).alias("c0"))
+                    *[f"pos_{f}" for f in RECEIPT_FIELDS], *keep, F.concat("cells", pad).alias("c0"))
     letter = lambda i: F.substr(types, i + 1, F.lit(1))
     name = lambda p: F.try_element_at("names", p + 1)
     tp = F.col("pos_tax_id")
@@ -130,7 +130,8 @@ def repair(rows: DataFrame, placeholder: str) -> DataFrame:
     ch5 = F.transform(F.filter("cellfix", lambda c: c["date_todo"]),
                       lambda c: _change("fix_dates", c["i"], name(c["i"]), c["v4"], F.coalesce(c["dn"], c["v4"]),
                                         F.when(c["dn"].isNotNull(), "applied").otherwise("remaining")))
-    return x.select("file_id", "row_no", *[f"pos_{f}" for f in RECEIPT_FIELDS],
+    return x.select("file_id", "row_no", "cell_types", "names", "number_fix", "date_fix",
+                    *[f"pos_{f}" for f in RECEIPT_FIELDS], *keep,
                     F.transform("cellfix", lambda c: c["value"]).alias("fixed"),
                     F.concat(ch1, ch2, ch3, ch4, ch5).alias("changes"))
 
@@ -141,6 +142,20 @@ def repaired_receipts(rep: DataFrame) -> DataFrame:
                       *[_at(F.col("fixed"), F.col(f"pos_{f}")).alias(f) for f in RECEIPT_FIELDS])
 
 
+def revised_rows(rep: DataFrame) -> DataFrame:
+    """The repaired receipts as rows that the rules can read again: repaired cells, and repaired amounts as numbers."""
+    made_numbers = F.transform(
+        F.filter("changes", lambda c: c["fix"].isin("fix_number_format", "fix_commission_identity")
+                 & (c["outcome"] == "applied")), lambda c: c["pos"])
+    letters = F.transform(F.sequence(F.lit(0), F.length("cell_types") - 1),
+                          lambda i: F.when(F.array_contains(F.col("numbers"), i), "n")
+                          .otherwise(F.substr(F.col("cell_types"), i + 1, F.lit(1))))
+    types = F.when(F.size("numbers") > 0, F.array_join(letters, "")).otherwise(F.col("cell_types"))
+    fields = [_at(F.col("fixed"), F.col(f"pos_{f}")).alias(f) for f in RECEIPT_FIELDS]
+    return (rep.withColumn("numbers", made_numbers).withColumn("cell_types", types)
+            .select("*", F.col("fixed").alias("cells"), *fields).drop("numbers", "fixed", "changes"))
+
+
 def changes(rep: DataFrame) -> DataFrame:
     """One row per changed or unfixable cell: fix, field, old and new value, outcome."""
     return (rep.select("file_id", "row_no", F.inline_outer("changes")).filter(F.col("fix").isNotNull())

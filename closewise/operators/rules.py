@@ -213,22 +213,33 @@ def _distinct_values(df: DataFrame, rule: int, k: int | None) -> DataFrame:
     return _finding(counts.join(samples, "file_id"), rule, F.col("n"), F.col("samples"))
 
 
-def unmapped_products(rows: DataFrame, lookup: DataFrame, lookup_files: DataFrame) -> DataFrame:
-    """Rule 1: distinct products a file's own product lookup does not map (files with a lookup only)."""
+def unmapped_product_values(rows: DataFrame, lookup: DataFrame, lookup_files: DataFrame) -> DataFrame:
+    """(file_id, v, n_receipts): products a file's own lookup does not map (files with a lookup only)."""
     prods = (rows.filter(F.col("pos_product_exact").isNotNull())
              .select("file_id", cell(F.col("cells"), F.col("pos_product_exact")).alias("v"))
-             .filter(F.col("v").isNotNull()).join(lookup_files, "file_id").distinct())
-    missing = prods.join(lookup.select("file_id", F.col("product").alias("v")), ["file_id", "v"], "left_anti")
-    return _distinct_values(missing, 1, 10)
+             .filter(F.col("v").isNotNull()).join(lookup_files, "file_id")
+             .groupBy("file_id", "v").agg(F.count(F.lit(1)).alias("n_receipts")))
+    return prods.join(lookup.select("file_id", F.col("product").alias("v")), ["file_id", "v"], "left_anti")
 
 
-def unknown_insurers(rows: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Rule 2: distinct insurer names that are neither a catalogue name nor a short name."""
+def unmapped_products(rows: DataFrame, lookup: DataFrame, lookup_files: DataFrame) -> DataFrame:
+    """Rule 1: distinct products a file's own product lookup does not map."""
+    return _distinct_values(unmapped_product_values(rows, lookup, lookup_files), 1, 10)
+
+
+def unknown_insurer_values(rows: DataFrame, insurers: DataFrame) -> DataFrame:
+    """(file_id, v, n_receipts): insurer names that are neither a catalogue name nor a short name."""
     known = (insurers.select(F.col("insurer").alias("v"))
              .unionByName(insurers.filter(F.col("short_name").isNotNull()).select(F.col("short_name").alias("v")))
              .distinct())
-    vals = rows.filter(F.col("insurer").isNotNull()).select("file_id", F.col("insurer").alias("v")).distinct()
-    return _distinct_values(vals.join(F.broadcast(known), "v", "left_anti"), 2, 10)
+    vals = (rows.filter(F.col("insurer").isNotNull()).groupBy("file_id", F.col("insurer").alias("v"))
+            .agg(F.count(F.lit(1)).alias("n_receipts")))
+    return vals.join(F.broadcast(known), "v", "left_anti")
+
+
+def unknown_insurers(rows: DataFrame, insurers: DataFrame) -> DataFrame:
+    """Rule 2: distinct insurer names that the catalogue does not know."""
+    return _distinct_values(unknown_insurer_values(rows, insurers), 2, 10)
 
 
 def numeric_types(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise.functions.dates import month_start, parse_date
-from closewise.functions.numbers import MONEY, amount_or_zero
+from closewise.functions.frames import let
+from closewise.functions.numbers import MONEY, amount_or_zero, unthousand
 from closewise.functions.text import cell, strip
 
 CONSOLIDATED = "L1"
+# An amount typed as text: thousands dots and a decimal comma, both optional.
+TYPED_AMOUNT = r"^-?([1-9][0-9]{0,2}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
 
 
 def _sum_amounts(values: Column) -> Column:
@@ -29,9 +32,16 @@ def _cells_at(cells: Column, entries: Column) -> Column:
     return F.transform(F.coalesce(entries, F.array()), lambda e: cell(cells, e["position"]))
 
 
+def _read_typed(cells: Column, types: Column) -> Column:
+    """The cells with amounts typed as text ('1.234,56') written as plain numbers."""
+    return F.transform(cells, lambda v, i: F.when(
+        F.substr(types, i + 1, F.lit(1)) == "s",
+        let(strip(v), lambda t: F.when(t.rlike(TYPED_AMOUNT), unthousand(t)).otherwise(v))).otherwise(v))
+
+
 def with_spec(rows: DataFrame, spec: DataFrame) -> DataFrame:
     """Sales data rows joined to their file's column positions."""
-    return rows.select("file_id", "row_no", "cells", "layout").join(spec.drop("layout"), "file_id", "left")
+    return rows.select("file_id", "row_no", "cells", "cell_types", "layout").join(spec.drop("layout"), "file_id", "left")
 
 
 def period_rules(sales: DataFrame) -> DataFrame:
@@ -90,17 +100,22 @@ def derive_period(sales: DataFrame, rules: DataFrame, default_year: int) -> Data
                     period_of(F.col("_pv"), F.col("period_kind"), default_year).alias("period"))
 
 
-def measures(sales: DataFrame, rules: DataFrame, default_year: int) -> DataFrame:
-    """Row-level income, ceded, company code and period of every sales data row."""
+def measures(sales: DataFrame, rules: DataFrame, default_year: int, read_typed: bool = False) -> DataFrame:
+    """Row-level income, ceded, company code, product and period of every sales data row.
+
+    Amounts typed as text count as 0, or with `read_typed` with their value.
+    """
     cells = F.col("cells")
-    raw = sales.join(rules, "file_id", "left").select(
+    amounts = _read_typed(cells, F.col("cell_types")) if read_typed else cells
+    raw = sales.join(rules, "file_id", "left").withColumn("_amounts", amounts).select(
         "file_id", "row_no", "layout", "period_kind",
-        _cells_at(cells, F.col("income")).alias("_inc"),
-        _cells_at(cells, F.col("ceded")).alias("_ced"),
-        _cells_at(cells, F.col("ceded_fallback")).alias("_fb"),
+        _cells_at(F.col("_amounts"), F.col("income")).alias("_inc"),
+        _cells_at(F.col("_amounts"), F.col("ceded")).alias("_ced"),
+        _cells_at(F.col("_amounts"), F.col("ceded_fallback")).alias("_fb"),
+        cell(cells, F.col("product_pos")).alias("_product"),
         cell(cells, F.col("company_code.position")).alias("_code"),
         period_value(cells, F.col("period_pos")).alias("_pv"))
-    sums = raw.select("file_id", "row_no", "layout", "period_kind", "_code", "_pv",
+    sums = raw.select("file_id", "row_no", "layout", "period_kind", "_code", "_pv", "_product",
                       _sum_amounts(F.col("_inc")).alias("_income"), _sum_amounts(F.col("_ced")).alias("_ceded"),
                       _sum_amounts(F.col("_fb")).alias("_fallback"))
     ceded = F.when((F.col("layout") == "L7") & (F.col("_ceded") == 0), F.col("_fallback")).otherwise(F.col("_ceded"))
@@ -108,6 +123,7 @@ def measures(sales: DataFrame, rules: DataFrame, default_year: int) -> DataFrame
         "file_id", "row_no", "layout",
         F.when(F.col("layout") == CONSOLIDATED, 2).otherwise(1).alias("priority"),
         F.nullif(strip(F.col("_code")), F.lit("")).alias("code"),
+        F.nullif(strip(F.col("_product")), F.lit("")).alias("product"),
         F.col("_income").cast(MONEY).alias("income"),
         ceded.cast(MONEY).alias("ceded"),
         period_of(F.col("_pv"), F.col("period_kind"), default_year).alias("period"))
@@ -142,6 +158,27 @@ def unmapped_codes(m: DataFrame, companies: DataFrame) -> DataFrame:
     return rejects.groupBy("file_id", "code").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def by_business_line(m: DataFrame, codes: DataFrame, file_company: DataFrame, kept: DataFrame, lookup: DataFrame,
+                     votes: DataFrame) -> DataFrame:
+    """Commissions of the sources in `kept` per company, period and business line (null: none known).
+
+    A product takes the line of its own file's lookup, else the one that most files give it (`votes`).  Rows are
+    summed per file, code, month and product first, so that every join sees one row per group.
+    """
+    sums = (m.filter(F.col("period").isNotNull()).groupBy("file_id", "layout", "code", "period", "product")
+            .agg(F.sum("income").alias("income"), F.sum("ceded").alias("ceded"), F.count(F.lit(1)).alias("n")))
+    j = sums.join(codes, "code", "left").join(file_company, "file_id", "left")
+    company = F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
+    j = (j.withColumn("company", company)
+         .join(kept.select("file_id", "company", "period"), ["file_id", "company", "period"], "left_semi")
+         .join(lookup.withColumnRenamed("business_line", "own_line"), ["file_id", "product"], "left")
+         .join(votes.withColumnRenamed("business_line", "usual_line"), "product", "left"))
+    return (j.groupBy("company", "period", F.coalesce("own_line", "usual_line").alias("business_line"))
+            .agg(F.round(F.sum("income"), 2).cast("decimal(18,2)").alias("income"),
+                 F.round(F.sum("ceded"), 2).cast("decimal(18,2)").alias("ceded"),
+                 F.sum("n").cast("bigint").alias("n_receipts")))
+
+
 def aggregate_commissions(m: DataFrame, codes: DataFrame, file_company: DataFrame,
                           statements: DataFrame) -> DataFrame:
     """Per file, company and period: income and ceded rounded to cents and the receipt count.

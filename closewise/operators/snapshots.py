@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closewise.functions.numbers import plain_decimal
+from closewise.functions.numbers import plain_decimal, round2
+from closewise.functions.text import strip
 
 SNAPSHOT = r"ACUMULADO_([0-9]{4})([0-9]{2})"
 
@@ -54,3 +55,29 @@ def compare_snapshots(pairs: DataFrame, totals: DataFrame) -> DataFrame:
             .select("company_id", "period", "i.issue", "i.severity", F.col("rows_prev").cast("bigint"),
                     F.col("rows").cast("bigint"), F.round("total_prev", 2).cast("decimal(18,2)").alias("total_prev"),
                     F.round("total", 2).cast("decimal(18,2)").alias("total")))
+
+
+def receipt_changes(pairs: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Receipts that vanished, appeared or changed premium between two consecutive snapshots.
+
+    A receipt is known by policy, receipt number and billing date without edge spaces; nulls are equal, and several
+    receipts may share one identity.  Both snapshots are counted per identity, tagged and added up: no join of
+    receipts, so a frequent identity such as all nulls costs one partial sum per task.
+    """
+    identity = ["policy_no", "receipt_no", "billing_date"]
+    sides = (pairs.select("company_id", "period", F.col("file_id"), F.lit(1).alias("now"))
+             .unionByName(pairs.select("company_id", "period", F.col("prev_file_id").alias("file_id"),
+                                       F.lit(0).alias("now"))))
+    counted = (receipts.join(sides.select("file_id").distinct(), "file_id", "left_semi")
+               .groupBy("file_id", *[strip(F.col(c)).alias(c) for c in identity])
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum(plain_decimal(F.col("premium"))).alias("amount")))
+    now = F.col("now") == 1
+    total = lambda side, c: F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0))
+    both = (counted.join(sides, "file_id").groupBy("company_id", "period", *identity)
+            .agg(total(~now, "rows").alias("n_prev"), total(now, "rows").alias("n"),
+                 total(~now, "amount").alias("premium_prev"), total(now, "amount").alias("premium")))
+    change = F.when(F.col("n") == 0, "removed").when(F.col("n_prev") == 0, "added").otherwise("changed")
+    return (both.filter((F.col("n") != F.col("n_prev")) | (F.col("premium") != F.col("premium_prev")))
+            .select("company_id", "period", *identity, change.alias("change"), F.col("n_prev").cast("bigint"),
+                    F.col("n").cast("bigint"), round2(F.col("premium_prev")).alias("premium_prev"),
+                    round2(F.col("premium")).alias("premium")))

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closewise.functions.frames import materialize, union_all
+from closewise.functions.text import fold
 from closewise.operators import audit as A
 from closewise.operators import headers as H
+from closewise.operators import normalize as NR
 from closewise.operators import notices as N
 from closewise.operators import profile as P
+from closewise.operators import proposals as PR
+from closewise.operators import remedies as RM
 from closewise.operators import repair as RP
+from closewise.operators import resends as RS
 from closewise.operators import snapshots as SN
 from closewise.operators import receipts as RC
 from closewise.operators import reconcile as R
@@ -33,6 +38,10 @@ from closewise.sources import statements as ST
 from closewise.sources.published import Publisher
 from closewise.sources.tables import Inputs
 
+# Columns that the rules need besides those that a repair looks at.
+RULE_COLUMNS = ("number_check", "date_check", "expected", "n_columns", "missing_expected", "pos_product_exact",
+                "pos_company_code", "type_is_tipo")
+
 
 class Batch:
     def __init__(self, inputs: Inputs, settings: Settings | None = None):
@@ -144,6 +153,24 @@ class Batch:
     def kept_commissions(self) -> DataFrame:
         return R.source_precedence(self.commissions)
 
+    @cached_property
+    def resent_files(self) -> DataFrame:
+        """Files that repeat the content of an earlier upload."""
+        ok = self.manifest_of("reconcile").filter(F.col("status") == "ok")
+        sheets = self.sheets.filter((F.col("pipeline") == "reconcile") & F.col("layout").isin(*routing.SALES_LAYOUTS))
+        return RS.resends(RS.sheet_fingerprints(self.rows, sheets),
+                          RS.statement_fingerprints(self.lines, ok.filter(F.col("layout") == routing.STATEMENT)),
+                          self.inputs.inbox_files)
+
+    @cached_property
+    def double_counted(self) -> DataFrame:
+        return RS.double_counted(self.resent_files, self.kept_commissions)
+
+    @cached_property
+    def business_lines(self) -> DataFrame:
+        return S.by_business_line(self.sales_measures, self.company_codes, self.file_company, self.kept_commissions,
+                                  self.product_lookup, LK.usual_lines(self.product_lookup, F.col("product")))
+
     @cached_property
     def merged(self) -> DataFrame:
         return R.merged_commissions(self.kept_commissions)
@@ -171,6 +198,29 @@ class Batch:
     def ledger_close(self) -> DataFrame:
         return self.ledger_totals.filter(F.array_contains(self.close_periods, F.col("period")))
 
+    @cached_property
+    def carried_differences(self) -> DataFrame:
+        return R.carry_forward(self.merged, self.ledger_totals, self.s)
+
+    @cached_property
+    def statement_only_items(self) -> DataFrame:
+        """Items of companies that report only through statements, against a ledger with all later bookings."""
+        booked = ["company", "period", "account", "period_balance"]
+        lines = self.ledger_lines.select(*booked).unionByName(
+            L.scan_updates(self.inputs.ledger_updates).select(*booked))
+        figures = R.statement_only_figures(self.statement_amounts, self.commissions)
+        return R.rounded(R.raw_items(figures, R.ledger_totals(lines, self.s), self.s))
+
+    @cached_property
+    def typed_amount_items(self) -> DataFrame:
+        """Items of the close as it is and with amounts read that sales files hold as text."""
+        read = S.measures(self.sales_rows, self.period_rules, self.s.default_year, read_typed=True)
+        commissions = S.aggregate_commissions(read, self.company_codes, self.file_company, self.statement_amounts)
+        merged = R.merged_commissions(R.source_precedence(materialize(commissions)))
+        after = merged.filter(F.array_contains(self.close_periods, F.col("period")))
+        return R.compare_readings(R.compared(self.merged_close, self.ledger_close, self.s),
+                                  R.compared(after, self.ledger_close, self.s), self.s)
+
     @cached_property
     def items_full(self) -> DataFrame:
         """Items of the close with their explanation columns."""
@@ -252,27 +302,46 @@ class Batch:
 
     @cached_property
     def checks(self) -> DataFrame:
-        return DQ.checks(self.receipt_rows, min(self.s.close_periods), self.s.close_end)
+        return self._checks(self.receipt_rows)
+
+    def _checks(self, rows: DataFrame) -> DataFrame:
+        return DQ.checks(rows, min(self.s.close_periods), self.s.close_end)
 
     @cached_property
     def rule_counts(self) -> DataFrame:
         return materialize(DQ.per_file(self.checks))
 
-    @cached_property
-    def findings_parts(self) -> dict[int, DataFrame]:
-        parts = {1: DQ.unmapped_products(self.receipt_rows, self.product_lookup, self.lookup_files),
-                 2: DQ.unknown_insurers(self.receipt_rows, self.inputs.insurers),
-                 4: DQ.missing_columns(self.receipt_spec),
-                 5: DQ.numeric_types(self.receipt_rows),
-                 15: DQ.bad_dates(self.checks),
-                 17: DQ.duplicates(self.checks)}
-        for rule, df in zip((6, 7, 8, 9, 10, 11, 13, 18, 19, 20), DQ.count_rules(self.rule_counts, self.checks)):
-            parts[rule] = df
-        return dict(sorted(parts.items()))
+    def _findings(self, rows: DataFrame, checks: DataFrame, counts: DataFrame) -> DataFrame:
+        """Findings of all rules over `rows`."""
+        return materialize(DQ.findings([
+            DQ.unmapped_products(rows, self.product_lookup, self.lookup_files),
+            DQ.unknown_insurers(rows, self.inputs.insurers), DQ.missing_columns(self.receipt_spec),
+            DQ.numeric_types(rows), DQ.bad_dates(checks), DQ.duplicates(checks), *DQ.count_rules(counts, checks)]))
 
     @cached_property
     def findings_full(self) -> DataFrame:
-        return materialize(DQ.findings(list(self.findings_parts.values())))
+        return self._findings(self.receipt_rows, self.checks, self.rule_counts)
+
+    @cached_property
+    def findings_after_repair(self) -> DataFrame:
+        checks = self._checks(self.revised_rows)
+        return self._findings(self.revised_rows, checks, materialize(DQ.per_file(checks)))
+
+    @cached_property
+    def remaining_findings(self) -> DataFrame:
+        return materialize(RM.remaining_findings(self.findings_full, self.findings_after_repair))
+
+    @cached_property
+    def remedies(self) -> DataFrame:
+        return RM.remedies(self.findings_full, self.remaining_findings, self.manual_findings)
+
+    @cached_property
+    def mapping_proposals(self) -> DataFrame:
+        lookup = materialize(self.product_lookup)
+        return PR.propose_mappings(
+            DQ.unmapped_product_values(self.conformed_rows, lookup, self.lookup_files),
+            materialize(DQ.unknown_insurer_values(self.conformed_rows, self.inputs.insurers)),
+            LK.usual_lines(lookup, fold(F.col("product"))), self.inputs.insurers)
 
     def rule_findings(self, rule: int) -> DataFrame:
         return self.findings_full.filter(F.col("rule") == rule).select(*DQ.FINDING_COLUMNS)
@@ -313,6 +382,19 @@ class Batch:
     def repair(self) -> DataFrame:
         return RP.repair(self.receipt_rows, self.s.placeholder_tax_id)
 
+    @cached_property
+    def revised_rows(self) -> DataFrame:
+        """The repaired receipts, written once for the rules to read again."""
+        fixed = RP.repair(self.receipt_rows, self.s.placeholder_tax_id, RULE_COLUMNS)
+        return Publisher(self.spark).write(RP.revised_rows(fixed), "revised_rows")
+
+    @cached_property
+    def normalized_receipts(self) -> DataFrame:
+        fixed = RP.repair(self.conformed_rows, self.s.placeholder_tax_id, ("pos_company_code",))
+        routed = S.route_companies(self.manifest_of("validate"), self.inputs.companies)
+        return NR.normalize_receipts(RP.revised_rows(fixed), routed, self.company_codes, self.product_lookup,
+                                     self.inputs.insurers)
+
     @cached_property
     def repaired_receipts(self) -> DataFrame:
         return RP.repaired_receipts(self.repair)
@@ -353,6 +435,10 @@ class Batch:
     def snapshot_issues(self) -> DataFrame:
         return SN.compare_snapshots(self.snapshot_pairs, SN.snapshot_totals(self.conformed_rows))
 
+    @cached_property
+    def snapshot_changes(self) -> DataFrame:
+        return SN.receipt_changes(materialize(self.snapshot_pairs), self.conformed_rows)
+
     @cached_property
     def source_profile(self) -> DataFrame:
         return P.profile_sources(self.inputs.inbox_files, self.rows, self.manifest_of("reconcile"),
@@ -365,7 +451,7 @@ class Batch:
 
     @cached_property
     def ingest_manifest(self) -> DataFrame:
-        return P.ingest_manifest(self.manifest_of("reconcile"), self.conform_sales, self.commissions,
+        return P.ingest_manifest(self.manifest_of("reconcile"), self.commissions,
                                  (*routing.SALES_LAYOUTS, routing.STATEMENT))
 
     # ---- audits ---------------------------------------------------------------------
@@ -374,7 +460,7 @@ class Batch:
         it, s = self.items, self.s
         m = self.manifest_of("reconcile")
         parts = [A.failed_sources(m),
-                 A.empty_sources(m, self.conform_sales, self.close_periods, s.empty_sources_limit),
+                 A.empty_sources(m, self.commissions, self.close_periods, s.empty_sources_limit),
                  A.has_items(it), A.no_ledger(it), A.ledger_only(it, self.ledger_companies),
                  A.similar_companies(it), A.pct_consistency(it), A.status_consistency(it, s),
                  A.outliers(it, s), A.control_total(it, self.recon_summary, s),

@@ -17,6 +17,7 @@ from closewise.functions.frames import union_all
 from closewise.operators import audit as A
 from closewise.operators import export as X
 from closewise.operators import reconcile as R
+from closewise.operators import remedies as RM
 from closewise.operators import repair as RP
 from closewise.plans.batch import Batch
 from closewise.settings import Settings
@@ -167,18 +168,44 @@ def reconcile_all_periods(spark, folder, settings=None):
 def reconcile_logged(spark, folder, settings=None):
     """The close with its source profile, audit and digest; returns the item preview."""
     b = _batch(spark, folder, settings)
-    _require_statistics(b)
     p = Publisher(spark)
+    p.write(b.manifest, "manifest", ["pipeline"])
+    _require_statistics(b)
     items = p.write(b.items, "recon_items")
     p.write(b.recon_summary, "recon_summary")
     p.write(b.source_profile, "source_profile")
     checks = p.write(b.reconciliation_checks, "recon_checks")
     p.write(A.verdict(checks), "recon_verdict")
     p.write(A.suite_summary(checks), "recon_suites")
-    p.write(A.digest(checks), "recon_digest")
+    p.write(A.digest(b.all_checks), "audit_digest")
     return items.filter(F.col("id") <= b.s.preview_items)
 
 
+def reconcile_text_amounts(spark, folder, settings=None):
+    """The close with sales amounts typed as text read as numbers, beside the close as it was."""
+    return _batch(spark, folder, settings).typed_amount_items
+
+
+def reconcile_from_statements_only(spark, folder, settings=None):
+    """Items of companies that report only through statements, with the ledger's later bookings."""
+    return _batch(spark, folder, settings).statement_only_items
+
+
+def carry_forward_differences(spark, folder, settings=None):
+    """Differences carried from month to month, so late bookings clear themselves and old ones stay visible."""
+    return _batch(spark, folder, settings).carried_differences
+
+
+def double_counted_resends(spark, folder, settings=None):
+    """Commissions counted twice because a file repeats another one's content."""
+    return _batch(spark, folder, settings).double_counted
+
+
+def income_by_business_line(spark, folder, settings=None):
+    """Commissions of the sales files per company, month and business line."""
+    return _batch(spark, folder, settings).business_lines
+
+
 # ---- validation --------------------------------------------------------------------------
 
 def validate_receipts(spark, folder, settings=None):
@@ -249,16 +276,39 @@ def validate_logged(spark, folder, settings=None):
     """Validation with scorecards, source profile, audit and digest; returns the finding digest."""
     b = _batch(spark, folder, settings)
     p = Publisher(spark)
+    p.write(b.manifest, "manifest", ["pipeline"])
+    p.write(b.violations, "violations", ["rule"])
     p.write(b.findings, "findings")
     p.write(b.file_scorecard, "file_scorecards")
     p.write(b.batch_scorecard, "batch_scorecard")
     p.write(b.source_profile, "source_profile")
     checks = p.write(b.validation_checks, "validation_checks")
     p.write(A.verdict(checks), "validation_verdict")
-    p.write(A.digest(checks), "validation_digest")
+    p.write(A.suite_summary(checks), "validation_suites")
+    p.write(A.digest(b.all_checks), "audit_digest")
     return b.finding_digest
 
 
+def propose_mappings(spark, folder, settings=None):
+    """A business line for each unmapped product and a catalogue name for each unknown insurer."""
+    return _batch(spark, folder, settings).mapping_proposals
+
+
+def invalid_tax_ids_by_class(spark, folder, settings=None):
+    """Each file's invalid tax ids per error class, with an example and its correction."""
+    return RM.invalid_tax_ids(_batch(spark, folder, settings).tax_classes)
+
+
+def repaired_revalidation(spark, folder, settings=None):
+    """Findings that remain or newly appear once the automatic repairs have run."""
+    return _batch(spark, folder, settings).remaining_findings
+
+
+def finding_remedies(spark, folder, settings=None):
+    """A remedy for every finding, and who must act on what the repairs leave of it."""
+    return _batch(spark, folder, settings).remedies
+
+
 def pair_snapshots(spark, folder, settings=None):
     """Each cumulative snapshot paired with the previous month's."""
     return _batch(spark, folder, settings).snapshot_pairs
@@ -269,6 +319,11 @@ def compare_snapshots(spark, folder, settings=None):
     return _batch(spark, folder, settings).snapshot_issues
 
 
+def snapshot_receipt_changes(spark, folder, settings=None):
+    """Receipts that vanished, appeared or changed premium between consecutive snapshots."""
+    return _batch(spark, folder, settings).snapshot_changes
+
+
 # ---- repair and notices ----------------------------------------------------------------------
 
 def repair_receipts(spark, folder, settings=None):
@@ -280,6 +335,11 @@ def repair_receipts(spark, folder, settings=None):
     return RP.repair_summary(changes, b.receipt_counts)
 
 
+def normalize_receipts(spark, folder, settings=None):
+    """The repaired receipts as one typed table with the group's names."""
+    return Publisher(spark).write(_batch(spark, folder, settings).normalized_receipts, "normalized_receipts")
+
+
 def _fix(name: str):
     def job(spark, folder, settings=None):
         return RP.fix_rows(_batch(spark, folder, settings).changes, name)

@@ -20,6 +20,11 @@ def sheet_period(sheet):
     return F.when(sheet.rlike(SHEET), F.make_date(year, mon, F.lit(1)))
 
 
+def _named():
+    """A line counts only if it names a company and an account."""
+    return (F.coalesce("company", F.lit("")) != "") & (F.coalesce("account", F.lit("")) != "")
+
+
 def scan_ledger(rows: DataFrame, ledger_files: DataFrame) -> DataFrame:
     """Typed ledger lines of every month sheet of the ledger files.
 
@@ -32,5 +37,12 @@ def scan_ledger(rows: DataFrame, ledger_files: DataFrame) -> DataFrame:
         "file_id", "sheet", "row_no", "period",
         strip(c(1)).alias("company"), strip(c(2)).alias("account"), c(3).alias("account_name"),
         plain_decimal(c(4)).alias("period_balance"), plain_decimal(c(5)).alias("balance_to_date"))
-    named = (F.coalesce("company", F.lit("")) != "") & (F.coalesce("account", F.lit("")) != "")
-    return out.filter(named).dropDuplicates(["file_id", "sheet", "row_no"])
+    return out.filter(_named()).dropDuplicates(["file_id", "sheet", "row_no"])
+
+
+def scan_updates(updates: DataFrame) -> DataFrame:
+    """Balances booked after the export, read by the rules of ledger lines; an update given twice counts once."""
+    out = updates.withColumn("period", sheet_period(F.col("sheet"))).filter(F.col("period").isNotNull()).select(
+        "update_id", "period", strip(F.col("company")).alias("company"), strip(F.col("account")).alias("account"),
+        plain_decimal(F.col("period_balance")).alias("period_balance"))
+    return out.filter(_named()).dropDuplicates(["update_id"])

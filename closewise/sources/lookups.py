@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise.functions.text import strip
@@ -28,6 +28,18 @@ def lookup_columns(rows: DataFrame, sheets: DataFrame) -> DataFrame:
             .filter((F.col("p_pos") >= 0) & (F.col("r_pos") >= 0)))
 
 
+def usual_lines(lookup: DataFrame, product: Column) -> DataFrame:
+    """(product, business_line): the line that most files' lookups give each product, a file counting once per line.
+
+    `product` is the form in which products are compared; ties take the smallest line.
+    """
+    votes = (lookup.filter(F.col("business_line").isNotNull())
+             .select(product.alias("product"), "business_line", "file_id").distinct()
+             .groupBy("product", "business_line").agg(F.count(F.lit(1)).alias("n")))
+    return votes.groupBy("product").agg(F.min_by("business_line", F.struct(-F.col("n"), "business_line"))
+                                        .alias("business_line"))
+
+
 def product_lookup(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """(file_id, product, business_line): one row per distinct product; the last row wins."""
     data = rows.join(columns, ["file_id", "sheet"]).filter(F.col("row_no") > 0)

@@ -7,6 +7,7 @@ companies        the group's companies (code, legal name)
 file_routes      routing rules: name pattern to layout, company, sheet and header row
 column_map       which headers feed which canonical field, per layout
 insurers         catalogue of insurers
+ledger_updates   ledger balances booked after the ledger workbooks were exported
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("inbox_files", "sheet_rows", "statement_lines", "companies", "file_routes",
-          "column_map", "insurers")
+          "column_map", "insurers", "ledger_updates")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ class Inputs:
     file_routes: DataFrame
     column_map: DataFrame
     insurers: DataFrame
+    ledger_updates: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Inputs":

@@ -69,3 +69,20 @@ def test_a_broken_workbook_lands_no_rows():
 
 def test_times_are_rounded_to_the_second():
     assert workbooks._serial_to_text("46037.3333333333").endswith("08:00:00")
+
+
+@pytest.mark.parametrize("job, tables", [
+    ("reconcile_logged", "manifest recon_items recon_summary source_profile recon_checks recon_verdict recon_suites audit_digest"),
+    ("validate_logged", "manifest violations findings file_scorecards batch_scorecard source_profile validation_checks "
+                        "validation_verdict validation_suites audit_digest")])
+def test_logged_runs_write_all_their_tables(spark, sf0001, tmp_path, job, tables):
+    before = spark.conf.get("spark.closewise.outputDir")
+    spark.conf.set("spark.closewise.outputDir", str(tmp_path))
+    try:
+        assert getattr(jobs, job)(spark, sf0001).count() > 0
+    finally:
+        spark.conf.set("spark.closewise.outputDir", before)
+    written = {p.name: p for run in tmp_path.iterdir() for p in run.iterdir()}
+    assert set(tables.split()) <= set(written)
+    suites = {r.suite for r in spark.read.parquet(str(written["audit_digest"])).collect()}
+    assert len(suites) == 7

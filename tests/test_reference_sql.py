@@ -9,7 +9,8 @@ import pytest
 from closewise.plans import jobs
 from closewise.plans.reference import reference_queries
 
-TABLES = ["inbox_files", "sheet_rows", "statement_lines", "companies", "file_routes", "column_map", "insurers"]
+TABLES = ["inbox_files", "sheet_rows", "statement_lines", "companies", "file_routes", "column_map", "insurers",
+          "ledger_updates"]
 
 
 def _norm(v):
