@@ -2,6 +2,7 @@
 
 documents       doc_id, text, lang, source, n_chars
 conversations   conv_id, turn, role, text
+labels          doc_id, quality, toxic (0 or 1), for some of the documents
 
 Vocabulary files are looked up in the folder that the environment variable TOKENIZER_DIR names, which every
 executor must be able to read.
@@ -14,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closewise.llm.divergence import source_divergence
+from closewise.llm.filter_interactions import filter_interactions
 from closewise.llm.language import LanguageModel, fit_languages, identify_languages
 from closewise.llm.licenses import find_licenses
 from closewise.llm.line_quality import clean_lines
@@ -97,6 +100,16 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(read(spark, folder, "documents"))
 
 
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source diverges from the others of its language, and the terms that set it apart."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def text_filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at every step of every order, per language."""
+    return filter_interactions(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def related_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for every twentieth document as a query."""
     documents = read(spark, folder, "documents")
