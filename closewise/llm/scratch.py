@@ -20,6 +20,12 @@ def use_checkpoint_folder(spark: SparkSession) -> None:
     context.setCheckpointDir(folder)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores added as it needs to be none of the columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n + "_" * i for i in range(len(taken) + 1) if (n + "_" * i).lower() not in taken) for n in names]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` computed once and kept in the shared folder, so that a lost executor repeats nothing before it."""
     use_checkpoint_folder(df.sparkSession)
