@@ -29,7 +29,7 @@ def _sums(turns: Column, measure) -> Column:
                        lambda sums, t: F.array_append(sums, F.element_at(sums, -1) + measure(t)))
 
 
-def format_conversations(conversations: DataFrame, budget: int = 4096, history: int = 1024) -> DataFrame:
+def format_conversations(conversations: DataFrame, budget: int = 4096, history: int = 1024, tokens: str | None = None) -> DataFrame:
     """Training texts of about `budget` tokens at most, one row per window of a conversation.
 
     Takes conv_id, turn, role and text; other columns are ignored.  Turns are sorted by turn, role and text (a
@@ -37,18 +37,22 @@ def format_conversations(conversations: DataFrame, budget: int = 4096, history:
     text, n_repeated (turns at its start that an earlier window has too) and loss (start and length, in
     characters, of each assistant text that counts towards the loss).
 
-    Prefix sums of the turns' tokens (estimated at four bytes each) cut a conversation between turns.  A later
+    Prefix sums of the turns' tokens cut a conversation between turns.  `tokens` names a column with the tokens of each
+    text, to which the bytes of a turn's marks are added, so no window of several turns exceeds the budget.  Without it,
+    tokens are estimated at four bytes each, and texts of digits or rare scripts can take more than that.  A later
     window first repeats the system turn, if the conversation starts with one, and then as many of the last
     turns as fit in `history`; repeated turns are outside the loss, so every assistant text counts once.  A turn
     longer than a whole window has one to itself.
     """
     blank = F.lit("")
     shown = F.concat(F.lit("<turn:"), F.url_encode("role"), F.lit(">"), escape(F.col("text")), F.lit(_END))
-    turns = (conversations.select("conv_id", "turn", F.coalesce("role", blank).alias("role"), F.coalesce("text", blank).alias("text"))
-             .select("conv_id", F.struct("turn", "role", "text", shown.alias("shown")).alias("t"))
+    given = F.col(tokens).cast("long") if tokens else F.lit(None).cast("long")
+    size = F.coalesce(F.col("given") + F.octet_length(shown) - F.octet_length("text"),
+                      F.ceil(F.octet_length(shown) / _BYTES_PER_TOKEN).cast("long"))
+    turns = (conversations.select("conv_id", "turn", F.coalesce("role", blank).alias("role"), F.coalesce("text", blank).alias("text"), given.alias("given"))
+             .select("conv_id", F.struct("turn", "role", "text", shown.alias("shown"), size.alias("size")).alias("t"))
              .groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns")))
-    tokens = lambda t: F.ceil(F.octet_length(t["shown"]) / _BYTES_PER_TOKEN).cast("long")
-    sized = (turns.withColumn("tokens", _sums(F.col("turns"), tokens))
+    sized = (turns.withColumn("tokens", _sums(F.col("turns"), lambda t: t["size"]))
              .withColumn("chars", _sums(F.col("turns"), lambda t: F.length(t["shown"]).cast("long")))
              .withColumn("system", (F.get("turns", F.lit(0))["role"] == "system").cast("int")))
     at = lambda sums, i: F.get(F.col(sums), i)
@@ -60,7 +64,8 @@ def format_conversations(conversations: DataFrame, budget: int = 4096, history:
             (i > start + 1) & (at("tokens", i) - at("tokens", start) > F.when(start == 0, F.lit(budget)).otherwise(F.col("room"))),
             F.array_append(cuts, i - 1)).otherwise(cuts)))
     windows = (sized.withColumn("room", room).withColumn("cuts", cuts)
-               .select("*", F.posexplode("cuts").alias("window", "start"))
+               # The outer form, as the plain one would add a filter that works out all sums anew for every turn.
+               .select("*", F.posexplode_outer("cuts").alias("window", "start"))
                .withColumn("stop", F.coalesce(F.get("cuts", F.col("window") + 1), F.size("turns")))
                .withColumn("past", F.greatest(F.least("system", "start"), F.size(F.filter(
                    "tokens", lambda n: n < at("tokens", F.col("start")) - history))))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from closewise.llm.chat import conversation_digests, format_conversations, read_turns
 from closewise.llm.mixing import mix_sources, repetition_rates
@@ -92,3 +93,14 @@ def test_documents_without_id_are_drawn_one_by_one(spark):
     df = spark.createDataFrame([(None, f"text {i:03}", "s") for i in range(400)], "doc_id long, text string, source string")
     copies = Counter(r.text for r in mix_sources(df).collect())
     assert 200 < len(copies) < 300 and len(set(copies.values())) > 2
+
+
+def test_long_conversations_keep_the_budget_by_real_tokens(spark):
+    # Made-up turns of digits, which take far more tokens than four bytes each.
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    turns = [(1, i, ("user", "assistant")[i % 2], str(7919 ** (i % 40 + 3))) for i in range(10_000)]
+    rows = [(*t, len(model.encode(t[3], add_special_tokens=False).ids)) for t in turns]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_tokens long")
+    windows = format_conversations(df, 1000, 200, tokens="n_tokens").collect()
+    assert max(len(model.encode(w.text, add_special_tokens=False).ids) for w in windows) <= 1000
+    assert sum(len(w.loss) for w in windows) == 5000
