@@ -24,8 +24,9 @@ MIN_DOCUMENTS = 3           # of a language that a kept term is in
 # Characters of terms, by their byte in UTF-8: letters, and all beyond ASCII.
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _IN_TERM = np.array([b >= 128 or 97 <= b <= 122 for b in range(256)])
-_CELLS = 1 << 22            # counts (terms times sources) that one task compares
-_BLOCK = 1 << 18            # of these at a time
+_BYTES = 1 << 23            # of text that are cut into terms at once
+_CELLS = 1 << 20            # counts (terms times sources) that one task compares
+_BLOCK = 1 << 16            # of these at a time
 _PENDING = 20_000           # terms of a group that a task gathers before it drops dominated ones
 
 
@@ -41,15 +42,25 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     edges = offsets[:-1][offsets[:-1] < len(data)]
     starts[edges] = inside[edges]                   # a term never goes on in the next text
     first = np.flatnonzero(starts)
-    kept = np.cumsum(inside)
-    places = np.append(kept[first] - 1, kept[-1] if len(kept) else 0).astype(np.int32)
+    places = np.append(0, np.add.reduceat(inside, first, dtype=np.int32).cumsum() if len(first) else []).astype(np.int32)
     terms = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(places), pa.py_buffer(lower[inside])])
     return terms, np.searchsorted(offsets, first, "right") - 1
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language, source and term of each batch: its occurrences and documents."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in parts of bounded size (or one long text)."""
     for batch in batches:
+        sizes, start = pc.binary_length(batch["text"]).to_numpy().cumsum(), 0
+        while start < len(batch):
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + _BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per language, source and term of each part: its occurrences and documents."""
+    for batch in _parts(batches):
         terms, rows = _terms(batch["text"])
         coded = terms.dictionary_encode()
         codes, n_terms = coded.indices.to_numpy(), max(1, len(coded.dictionary))

@@ -58,8 +58,9 @@ def divergence_by_hand(rows, top):
     return out
 
 
-@pytest.mark.parametrize("top, cells, pending", [(200, 1 << 22, 20_000), (3, 50, 5)])
-def test_source_divergence_by_hand(spark, data_dir, monkeypatch, top, cells, pending):
+@pytest.mark.parametrize("top, cells, pending, size", [(200, 1 << 20, 20_000, 1 << 23), (3, 50, 5, 4000)])
+def test_source_divergence_by_hand(spark, data_dir, monkeypatch, top, cells, pending, size):
+    monkeypatch.setattr(divergence, "_BYTES", size)
     monkeypatch.setattr(divergence, "_CELLS", cells)
     monkeypatch.setattr(divergence, "_PENDING", pending)
     rows = some_documents(spark, data_dir) + ODD
