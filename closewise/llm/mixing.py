@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise.functions.frames import let
+from closewise.llm.scratch import unused
+from closewise.sources.published import Publisher
 
 _LARGEST_MEAN = 200.0       # of one draw; larger means are sums of several
 
@@ -52,13 +54,16 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, e
     the same however the rows are dealt.  Its mean is the rate of the source (see `repetition_rates`).  Rows
     without a source are a source of their own.
     """
-    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / _LARGEST_MEAN)).cast("int")
-    rates = (repetition_rates(documents, weights, epochs).withColumn("_draws", draws)
-             .select(F.col("source").alias("_source"), "_draws", _chances(F.col("rate") / F.col("_draws")).alias("_chances")))
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, i: n + let(
-        F.when(F.col("doc_id").isNull(), _uniform("text", F.lit(seed), i)).otherwise(_uniform("doc_id", F.lit(seed), i)), lambda u: F.size(F.filter("_chances", lambda c: c <= u))))
     kept = documents.drop("copy")
-    copies = (kept.join(rates, kept.source.eqNullSafe(rates._source)).withColumn("_n", drawn).where("_n > 0")
-              .select(*kept.columns, F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy")))
+    of, draws, chances, copies = unused(kept, "_source", "_draws", "_chances", "_copies")
+    n_draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / _LARGEST_MEAN)).cast("int")
+    rates = (repetition_rates(documents, weights, epochs).withColumn(draws, n_draws)
+             .select(F.col("source").alias(of), draws, _chances(F.col("rate") / F.col(draws)).alias(chances)))
+    # Of a written table Spark knows the size; if it is small, texts needn't be shuffled by source.
+    rates = Publisher(documents.sparkSession).write(rates, "repetition_rates")
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col(draws)), F.lit(0), lambda n, i: n + let(
+        F.when(F.col("doc_id").isNull(), _uniform("text", F.lit(seed), i)).otherwise(_uniform("doc_id", F.lit(seed), i)), lambda u: F.size(F.filter(chances, lambda c: c <= u))))
+    copies = (kept.join(rates, kept.source.eqNullSafe(rates[of])).withColumn(copies, drawn).where(F.col(copies) > 0)
+              .select(*kept.columns, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)).alias("copy")))
     place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text", "copy")).otherwise(F.xxhash64(F.lit(seed), "doc_id", "copy"))
     return copies.repartition(place).sortWithinPartitions(place)

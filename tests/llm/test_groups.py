@@ -66,6 +66,8 @@ def test_sources_reach_their_weights(spark):
     again = Counter(r.doc_id for r in mix_sources(df.repartition(7), weights, seed=3).collect())
     assert again == copies and out != sorted(out, key=lambda r: r.doc_id)
     assert mix_sources(df.limit(0)).count() == 0
+    clashing = df.limit(5).selectExpr("*", "'kept' _source", "'kept' _copies")
+    assert {(r._source, r._copies) for r in mix_sources(clashing, epochs=20).collect()} == {("kept", "kept")}
     large = spark.createDataFrame([(1, "a", "rare"), (2, "b" * 5000, "common")], "doc_id long, text string, source string")
     assert 2200 < mix_sources(large).where("doc_id = 1").count() < 2800
 
