@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewise.functions.frames import let
+from closewise.llm.scratch import unused
 
 _WHITE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]"
@@ -65,24 +66,26 @@ def clean_lines(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost", "base_failed", "kept"]
     inputs = documents.drop(*new)
-    text, hash_at = F.coalesce("text", F.lit("")), lambda i, k: F.get(F.col("_hashes"), i + k)
-    rows = (inputs.withColumn("_words", F.array_remove(F.split(text, f"{_WHITE}+"), ""))
-            .withColumn("_lines", F.split(text, "\n"))
-            .withColumn("n_words", F.size("_words").cast("long"))
-            .withColumn("_hashes", F.transform("_words", lambda x: F.xxhash64(x)))
-            .withColumn("_joined", F.array_join("_words", ""))
-            .withColumn("_good", F.filter("_lines", _passes))
-            .withColumn("_filled", F.transform(F.filter("_lines", lambda x: x.rlike(_WORD)), lambda x: F.xxhash64(x)))
-            .withColumn("_windows", F.when(F.col("n_words") >= _WINDOW, F.transform(
+    words, lines, hashes, joined, passing, filled, windows = unused(
+        inputs, "_words", "_lines", "_hashes", "_joined", "_passing", "_filled", "_windows")
+    text, hash_at = F.coalesce("text", F.lit("")), lambda i, k: F.get(F.col(hashes), i + k)
+    rows = (inputs.withColumn(words, F.array_remove(F.split(text, f"{_WHITE}+"), ""))
+            .withColumn(lines, F.split(text, "\n"))
+            .withColumn("n_words", F.size(words).cast("long"))
+            .withColumn(hashes, F.transform(words, lambda x: F.xxhash64(x)))
+            .withColumn(joined, F.array_join(words, ""))
+            .withColumn(passing, F.filter(lines, _passes))
+            .withColumn(filled, F.transform(F.filter(lines, lambda x: x.rlike(_WORD)), lambda x: F.xxhash64(x)))
+            .withColumn(windows, F.when(F.col("n_words") >= _WINDOW, F.transform(
                 F.sequence(F.lit(0), F.col("n_words").cast("int") - _WINDOW),
                 lambda i: F.xxhash64(*[hash_at(i, k) for k in range(_WINDOW)]))))
-            .withColumn("word_chars", F.length("_joined").cast("long")))
-    good, all_lines = F.length(F.array_join("_good", "")), F.length(F.array_join("_lines", ""))
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    rows = (rows.withColumn("n_symbols", F.col("word_chars") - F.length(F.regexp_replace("_joined", _SYMBOLS, "")))
-            .withColumn("n_dup_lines", (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long"))
-            .withColumn("n_repeat_words", F.when(repeats, _repeated_words(F.col("_windows"))).otherwise(0).cast("long"))
-            .withColumn("clean_text", F.array_join("_good", "\n"))
+            .withColumn("word_chars", F.length(joined).cast("long")))
+    good, all_lines = F.length(F.array_join(passing, "")), F.length(F.array_join(lines, ""))
+    repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    rows = (rows.withColumn("n_symbols", F.col("word_chars") - F.length(F.regexp_replace(joined, _SYMBOLS, "")))
+            .withColumn("n_dup_lines", (F.size(filled) - F.size(F.array_distinct(filled))).cast("long"))
+            .withColumn("n_repeat_words", F.when(repeats, _repeated_words(F.col(windows))).otherwise(0).cast("long"))
+            .withColumn("clean_text", F.array_join(passing, "\n"))
             .withColumn("lost", F.when(F.col("word_chars") > 0, 1 - good / all_lines).otherwise(0.0))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost)))
