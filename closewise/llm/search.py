@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 over an inverted index, with block-max pruning.
 
-Documents are dealt into shards.  A shard's index keeps, for each term, its postings and the largest
-contribution in each block of neighbouring documents.  Those maxima bound what a query can score in a block.
-Blocks are scored from the highest bound down, and scoring ends when no bound reaches the k-th best score so
-far; so no document of the true result is missed.  Scores use statistics of all shards, so the best of each
-shard can be merged.
+Documents are dealt into shards, one to a task.  A shard's index keeps the postings of each term, the most that
+the term can add to a score, and the same for each block of neighbouring documents.  A query reads its terms from
+the rarest on.  The k-th best total so far is a threshold; the pivot is the first term from which on the rest
+together cannot reach it.  From there on, block maxima tell which documents may still reach the threshold, and
+reading ends when scoring just those is less work.  So no document of the true result is missed.  Scores use
+statistics of all shards, so the best of each shard can be merged.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ from closewise.llm.shingles import word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK = 64                      # documents
-SHARD_BYTES = 40_000_000        # of text, and likewise of queries handled at once
+SLACK = 1e-5                    # share of a bound or threshold that rounding may be off
+SHARD_BYTES = 60_000_000        # of text
+QUERIES = 64                    # scored at once
 
 _APART = np.zeros(256, dtype=bool)      # all ASCII but letters and digits
 _APART[[i for i in range(128) if not chr(i).isalnum()]] = True
@@ -39,55 +42,95 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """Postings of one shard, sorted by term, block and document."""
+    """Postings of one shard, sorted by term and document."""
 
-    def __init__(self, ids: np.ndarray, texts: list[str | None], mean_length: float):
-        found = [terms(t) for t in texts]
-        size = np.array([n.sum() for _, n in found])
+    def __init__(self, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], mean_length: float):
+        size = np.array([n.sum() for _, n in found], dtype=np.float64)
         # Documents with the same common words next to each other make the bounds of blocks tight.
-        every, df = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
-        common = every[np.argsort(-df, kind="stable")[:12]]
-        has = np.stack([np.isin(common, t) for t, _ in found]) @ (1 << np.arange(len(common))[::-1])
+        some, counts = np.unique(np.concatenate([t for t, _ in found[:1000]]), return_counts=True)
+        common = some[np.argsort(-counts, kind="stable")[:12]]
+        has = np.array([(np.searchsorted(t, common, "right") > np.searchsorted(t, common)) @ (1 << np.arange(len(common))[::-1]) for t, _ in found])
         order = np.lexsort((ids, size, has))
-        self.ids, size = ids[order], size[order]
+        self.ids, n_terms = ids[order], np.array([len(found[i][0]) for i in order])
+        self.row = np.r_[0, np.cumsum(n_terms)]
         term = np.concatenate([found[i][0] for i in order])
-        times = np.concatenate([found[i][1] for i in order]).astype(np.float64)
-        doc = np.repeat(np.arange(len(ids)), [len(found[i][0]) for i in order])
+        self.times, self.damping = np.concatenate([found[i][1] for i in order]).astype(np.int32), K1 * (1 - B + B * size[order] / mean_length)
         by_term = np.argsort(term, kind="stable")
-        term, self.doc, times = term[by_term], doc[by_term], times[by_term]
-        self.part = times * (K1 + 1) / (times + K1 * (1 - B + B * size[self.doc] / mean_length))
-        block = self.doc // BLOCK
-        new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])]) if len(term) else np.empty(0, dtype=int)
-        self.start, self.length, self.block = new, np.diff(np.r_[new, len(term)]), block[new]
-        self.most = np.maximum.reduceat(self.part, new) if len(new) else np.empty(0)
-        self.terms, self.first = np.unique(term[new], return_index=True)
-        self.blocks = np.diff(np.r_[self.first, len(new)])
-
-    def search(self, query: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents; equal scores in order of id."""
-        at = np.searchsorted(self.terms, query)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == query[known]
-        at, weight = at[known], weight[known]
-        cells = _runs(self.first[at], self.blocks[at])
-        weight, block = np.repeat(weight, self.blocks[at]), self.block[cells]
-        bound = np.bincount(block, weight * self.most[cells], minlength=len(self.ids) // BLOCK + 1)
-        order, done = np.argsort(-bound, kind="stable"), 0
-        docs, scores, step, least = np.empty(0, dtype=int), np.empty(0), 4, 0.0
-        while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= least * (1 - 1e-9):
-            chosen = np.zeros(len(bound), dtype=bool)
-            chosen[order[done:done + step]] = True
-            chosen &= (bound > 0) & (bound >= least * (1 - 1e-9))
-            done, step = done + step, step * 2
-            use = chosen[block]
-            postings = _runs(self.start[cells[use]], self.length[cells[use]])
-            total = np.bincount(self.doc[postings], np.repeat(weight[use], self.length[cells[use]]) * self.part[postings])
-            hit = np.flatnonzero(total >= max(least, 1e-300))
-            docs, scores = np.r_[docs, hit], np.r_[scores, total[hit]]
-            best = np.lexsort((self.ids[docs], -scores))[:k]
-            docs, scores = docs[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
-        return self.ids[docs], scores
+        term = term[by_term]
+        new = np.r_[True, term[1:] != term[:-1]][:len(term)]
+        self.terms, self.first = term[new], np.r_[np.flatnonzero(new), len(term)]
+        self.docs = np.diff(self.first)
+        self.word = np.empty(len(term), dtype=np.int32)         # of each document in turn, as a place in `terms`
+        self.word[by_term] = np.cumsum(new) - 1
+        self.doc, times = np.repeat(np.arange(len(ids)), n_terms)[by_term], self.times[by_term]
+        self.part = (times * (K1 + 1) / (times + self.damping[self.doc])).astype(np.float32)
+        self.most = np.maximum.reduceat(self.part, self.first[:-1]) if len(term) else self.part
+
+        # Terms of every tenth document or more have a row with a column for each document ...
+        self.full, full = self._numbered(self.docs * 10 >= len(ids))
+        self.table = np.zeros((len(full), len(ids)), dtype=np.float32)
+        for i, t in enumerate(full):
+            self.table[i, self.doc[self.first[t]:self.first[t + 1]]] = self.part[self.first[t]:self.first[t + 1]]
+        # ... and other terms in more documents than there are blocks have their maximum in each block.
+        blocks = -(-len(ids) // BLOCK)
+        self.blocked, blocked = self._numbered((self.docs > blocks) & (self.full < 0))
+        self.block_most = np.zeros((len(blocked), blocks), dtype=np.float32)
+        for i, t in enumerate(blocked):
+            np.maximum.at(self.block_most[i], self.doc[self.first[t]:self.first[t + 1]] // BLOCK, self.part[self.first[t]:self.first[t + 1]])
+        self.weight = np.zeros(len(self.terms))
+
+    @staticmethod
+    def _numbered(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each chosen item among the chosen ones (-1 for others), and the places of those."""
+        return np.where(chosen, np.cumsum(chosen) - 1, -1), np.flatnonzero(chosen)
+
+    def _scores(self, docs: np.ndarray) -> np.ndarray:
+        """Exact scores, summed over a document's terms in one order, so that equal texts score the same."""
+        n = self.row[docs + 1] - self.row[docs]
+        at = _runs(self.row[docs], n)
+        times = self.times[at]
+        return np.add.reduceat(self.weight[self.word[at]] * times * (K1 + 1) / (times + np.repeat(self.damping[docs], n)), np.r_[0, np.cumsum(n)[:-1]])
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query (terms and their weights): ids and scores of the k best documents; equal scores in order of id."""
+        known, common = [], np.zeros((len(queries), len(self.table)), dtype=np.float32)
+        for i, (query, weight) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self.terms, query), len(self.terms) - 1)
+            here = self.terms[at] == query
+            at, weight = at[here], weight[here]
+            full = self.full[at]
+            common[i, full[full >= 0]] = weight[full >= 0]
+            known.append((at, weight))
+        for (at, weight), total in zip(known, common @ self.table):
+            self.weight[at] = weight
+            rare = self.full[at] < 0
+            yield self._best(at[rare], weight[rare], total, k)
+            self.weight[at] = 0
+
+    def _best(self, at: np.ndarray, weight: np.ndarray, total: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents, given their totals over common terms and the other terms of the query."""
+        bound = weight * self.most[at]
+        order = np.argsort(self.docs[at] / bound)               # most score for each posting first
+        at, weight, bound = at[order], weight[order].astype(np.float32), bound[order]
+        read, blocked, done, aim = np.r_[0, np.cumsum(self.docs[at])], self.blocked[at], 0, len(total) // 2
+        while True:
+            # The k-th best total so far is a threshold.  What the terms from `done` on can add to a block tells which documents may reach it.
+            least = np.partition(total, -k)[-k] * (1 - SLACK) if len(total) >= k else 0.0
+            if done == len(at) or bound[done:].sum() < least:
+                left, seldom = blocked[done:], blocked[done:] < 0
+                more = weight[done:][~seldom] @ self.block_most[left[~seldom]] + bound[done:][seldom].sum()
+                top = total + np.repeat(more, BLOCK)[:len(total)]
+                docs = np.flatnonzero((top >= least * (1 - SLACK)) & (top > 0))
+                if done == len(at) or 3 * (self.row[docs + 1] - self.row[docs]).sum() <= read[-1] - read[done]:
+                    break
+            stop = min(len(at), max(done + 1, int(np.searchsorted(read, read[done] + aim))))
+            postings = _runs(self.first[at[done:stop]], self.docs[at[done:stop]])
+            total = total + np.bincount(self.doc[postings], self.part[postings] * np.repeat(weight[done:stop], self.docs[at[done:stop]]), len(total))
+            done, aim = stop, aim * 2
+        scores = self._scores(docs) if len(docs) else np.empty(0)
+        best = np.lexsort((self.ids[docs], -scores))[:k]
+        best = best[scores[best] > 0]
+        return self.ids[docs[best]], scores[best]
 
 
 def _statistics(documents: DataFrame) -> DataFrame:
@@ -133,24 +176,42 @@ def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> D
     weight = F.log(1 + (n - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
     asked = checkpointed(_query_terms(queries).distinct().join(statistics, "term").groupBy("query_id").agg(
         F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms")))
-    size = lambda rows, length: max(1, -(-int(rows.agg(F.sum(length)).first()[0] or 0) // SHARD_BYTES))
-    shards, blocks = size(documents, F.octet_length("text")), size(asked, F.size("terms") * 16)
-    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-    dealt = (documents.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
-             .select("*", numbers(blocks).alias("block")))
-    posed = (asked.select("query_id", "terms.term", "terms.weight", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"))
-             .select("*", numbers(shards).alias("shard")))
-
-    def best(docs: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(docs) and len(asked):
-            index = Index(docs["doc_id"].to_numpy(), docs["text"].tolist(), mean_length)
-            for query, term, weight in zip(asked["query_id"], asked["term"], asked["weight"]):
-                ids, scores = index.search(term, weight, k)
-                out.append(pd.DataFrame({"query_id": query, "doc_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
-
-    found = (dealt.groupBy("shard", "block").cogroup(posed.groupBy("shard", "block"))
-             .applyInPandas(best, "query_id long, doc_id long, score double"))
+    shards = max(1, -(-int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES))
+    no_terms = F.lit(None).cast("array<long>").alias("terms"), F.lit(None).cast("array<double>").alias("weights")
+    dealt = (documents.where("doc_id is not null and text is not null")
+             .select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), F.col("doc_id").cast("long").alias("id"), "text", *no_terms))
+    posed = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("query_id").alias("id"),
+                         F.lit(None).cast("string").alias("text"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("weights"))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Indexes the documents of a shard, which come first, and then answers its queries as they come."""
+        ids, found, index = [], [], None
+        for batch in batches:
+            asks = batch.filter(pc.is_null(batch.column("text")))
+            docs = batch.filter(pc.is_valid(batch.column("text")))
+            for doc, text in zip(docs.column("id").to_pylist(), docs.column("text")):
+                term, times = terms(text.as_py())
+                if len(term):
+                    ids.append(doc)
+                    found.append((term, times.astype(np.int32)))
+            if not asks.num_rows:
+                continue
+            if found:
+                index = Index(np.array(ids), found, mean_length)
+                ids, found = [], []
+            if not index:
+                continue
+            query_ids, n = asks.column("id").to_numpy(), asks.column("terms").value_lengths().to_numpy()
+            ends = np.cumsum(n)[:-1]
+            posed = list(zip(*(np.split(asks.column(c).flatten().to_numpy(), ends) for c in ("terms", "weights"))))
+            for i in range(0, len(posed), QUERIES):
+                results = list(index.search(posed[i:i + QUERIES], k))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(query_ids[i:i + QUERIES], [len(r[0]) for r in results])),
+                    pa.array(np.concatenate([r[0] for r in results])), pa.array(np.concatenate([r[1] for r in results]))], ["query_id", "doc_id", "score"])
+
+    # One shard to a partition, documents before queries.
+    found = (dealt.unionByName(posed).repartitionById(shards, "shard").sortWithinPartitions(F.col("text").isNull())
+             .mapInArrow(best, "query_id long, doc_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
