@@ -21,13 +21,17 @@ MONTH_NAMES = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "
 ACCOUNT_LABELS = {"705": "Comisiones (705xxx)", "623": "Comisiones cedidas (623xxx)"}
 
 
-def ledger_totals(lines: DataFrame, s: Settings) -> DataFrame:
-    """Per company, period and class: exact total, sub-account map (keys sorted) and kept lines."""
+def commission_lines(lines: DataFrame, s: Settings) -> DataFrame:
+    """Ledger lines with a balance on a commission account."""
     acct = F.col("account")
-    kept = lines.filter((F.length(acct) == s.ledger_account_length)
+    return lines.filter((F.length(acct) == s.ledger_account_length)
                         & F.substring(acct, 1, 3).isin(s.income_class, s.ceded_class)
                         & F.col("period_balance").isNotNull() & (F.col("period_balance") != 0))
-    per_account = (kept.groupBy("company", "period", "account")
+
+
+def ledger_totals(lines: DataFrame, s: Settings) -> DataFrame:
+    """Per company, period and class: exact total, sub-account map (keys sorted) and kept lines."""
+    per_account = (commission_lines(lines, s).groupBy("company", "period", "account")
                    .agg(F.sum("period_balance").alias("amount"), F.count(F.lit(1)).alias("n")))
     return (per_account.groupBy("company", "period", F.substring("account", 1, 3).alias("account_class"))
             .agg(F.sum("amount").cast("decimal(18,4)").alias("total"),
@@ -267,3 +271,19 @@ def compare_readings(before: DataFrame, after: DataFrame, s: Settings) -> DataFr
                     "status_before", round2(F.col("stats")).alias("stats"), round2(F.col("diff")).alias("diff"), "status",
                     (F.coalesce(F.col("status_before").isin("warning", "mismatch"), F.lit(False))
                      & (F.col("status") == "match")).alias("explained"))
+
+
+def restated(before: DataFrame, after: DataFrame, posted: DataFrame) -> DataFrame:
+    """Items whose ledger changed when the balances `posted` were added (`before`, `after`: as given by `compared`)."""
+    key = ["company", "period", "account_class"]
+    status = F.when((F.col("stats") != 0) | (F.col("ledger") != 0), F.col("status"))
+    old = before.select(*key, F.col("ledger").alias("ledger_before"), F.col("diff").alias("diff_before"),
+                        status.alias("status_before"))
+    n = posted.groupBy("company", "period", F.substring("account", 1, 3).alias("account_class")).agg(
+        F.count(F.lit(1)).alias("n_updates"))
+    j = (after.withColumn("status", status).join(old, key).filter(F.col("ledger") != F.col("ledger_before"))
+         .join(n, key))
+    money = lambda c: round2(F.col(c)).alias(c)
+    return j.select(*key, money("stats"), money("ledger_before"), money("diff_before"), "status_before",
+                    money("ledger"), money("diff"), "status", "n_updates",
+                    (~F.col("status").eqNullSafe(F.col("status_before"))).alias("regraded"))

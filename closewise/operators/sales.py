@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closewise.functions.dates import month_start, parse_date
 from closewise.functions.frames import let
-from closewise.functions.numbers import MONEY, amount_or_zero, unthousand
+from closewise.functions.numbers import MONEY, PLAIN_DECIMAL, amount_or_zero, round2, unthousand
 from closewise.functions.text import cell, strip
 
 CONSOLIDATED = "L1"
@@ -39,6 +39,14 @@ def _read_typed(cells: Column, types: Column) -> Column:
         let(strip(v), lambda t: F.when(t.rlike(TYPED_AMOUNT), unthousand(t)).otherwise(v))).otherwise(v))
 
 
+def _unread(cells: Column, *fields: str) -> Column:
+    """How many amount cells of a row hold text that is no plain decimal and so count as 0."""
+    positions = F.array_distinct(F.flatten(F.array_compact(F.array(
+        *[F.transform(f, lambda e: e["position"]) for f in fields]))))
+    texts = F.transform(positions, lambda p: strip(cell(cells, p)))
+    return F.size(F.filter(texts, lambda t: (t != "") & ~t.rlike(PLAIN_DECIMAL)))
+
+
 def with_spec(rows: DataFrame, spec: DataFrame) -> DataFrame:
     """Sales data rows joined to their file's column positions."""
     return rows.select("file_id", "row_no", "cells", "cell_types", "layout").join(spec.drop("layout"), "file_id", "left")
@@ -112,10 +120,11 @@ def measures(sales: DataFrame, rules: DataFrame, default_year: int, read_typed:
         _cells_at(F.col("_amounts"), F.col("income")).alias("_inc"),
         _cells_at(F.col("_amounts"), F.col("ceded")).alias("_ced"),
         _cells_at(F.col("_amounts"), F.col("ceded_fallback")).alias("_fb"),
+        _unread(F.col("_amounts"), "income", "ceded", "ceded_fallback").alias("n_unread"),
         cell(cells, F.col("product_pos")).alias("_product"),
         cell(cells, F.col("company_code.position")).alias("_code"),
         period_value(cells, F.col("period_pos")).alias("_pv"))
-    sums = raw.select("file_id", "row_no", "layout", "period_kind", "_code", "_pv", "_product",
+    sums = raw.select("file_id", "row_no", "layout", "period_kind", "_code", "_pv", "_product", "n_unread",
                       _sum_amounts(F.col("_inc")).alias("_income"), _sum_amounts(F.col("_ced")).alias("_ceded"),
                       _sum_amounts(F.col("_fb")).alias("_fallback"))
     ceded = F.when((F.col("layout") == "L7") & (F.col("_ceded") == 0), F.col("_fallback")).otherwise(F.col("_ceded"))
@@ -125,7 +134,7 @@ def measures(sales: DataFrame, rules: DataFrame, default_year: int, read_typed:
         F.nullif(strip(F.col("_code")), F.lit("")).alias("code"),
         F.nullif(strip(F.col("_product")), F.lit("")).alias("product"),
         F.col("_income").cast(MONEY).alias("income"),
-        ceded.cast(MONEY).alias("ceded"),
+        ceded.cast(MONEY).alias("ceded"), "n_unread",
         period_of(F.col("_pv"), F.col("period_kind"), default_year).alias("period"))
 
 
@@ -142,12 +151,16 @@ def route_companies(manifest_reconcile: DataFrame, companies: DataFrame) -> Data
             .select("file_id", "route_company"))
 
 
+def _row_company() -> Column:
+    """Company of a row: by its code in the consolidated file, else that of the file's route."""
+    return F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
+
+
 def conform_sales(m: DataFrame, codes: DataFrame, file_company: DataFrame) -> DataFrame:
     """(file_id, row_no, priority, company, period, income, ceded); rows without company or period dropped."""
     j = (m.join(codes, "code", "left").join(file_company, "file_id", "left"))
-    company = F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
     return (j.select("file_id", "row_no", F.col("priority").cast("int").alias("priority"),
-                     company.alias("company"), "period", "income", "ceded")
+                     _row_company().alias("company"), "period", "income", "ceded")
             .filter(F.col("company").isNotNull() & F.col("period").isNotNull()))
 
 
@@ -168,8 +181,7 @@ def by_business_line(m: DataFrame, codes: DataFrame, file_company: DataFrame, ke
     sums = (m.filter(F.col("period").isNotNull()).groupBy("file_id", "layout", "code", "period", "product")
             .agg(F.sum("income").alias("income"), F.sum("ceded").alias("ceded"), F.count(F.lit(1)).alias("n")))
     j = sums.join(codes, "code", "left").join(file_company, "file_id", "left")
-    company = F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
-    j = (j.withColumn("company", company)
+    j = (j.withColumn("company", _row_company())
          .join(kept.select("file_id", "company", "period"), ["file_id", "company", "period"], "left_semi")
          .join(lookup.withColumnRenamed("business_line", "own_line"), ["file_id", "product"], "left")
          .join(votes.withColumnRenamed("business_line", "usual_line"), "product", "left"))
@@ -179,6 +191,25 @@ def by_business_line(m: DataFrame, codes: DataFrame, file_company: DataFrame, ke
                  F.sum("n").cast("bigint").alias("n_receipts")))
 
 
+def trace_rows(m: DataFrame, codes: DataFrame, file_company: DataFrame, kept: DataFrame, close: Column) -> DataFrame:
+    """What became of the data rows of each sales file: counted in the months of `close`, or lost and why.
+
+    `kept` holds the commission rows that survive source precedence.  Rows are summed per file, code and month
+    before the joins.
+    """
+    sums = m.groupBy("file_id", "layout", "code", "period").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.sum(c).alias(c) for c in ("income", "ceded", "n_unread")])
+    j = (sums.join(codes, "code", "left").join(file_company, "file_id", "left").withColumn("company", _row_company())
+         .join(kept.select("file_id", "company", "period", F.lit(True).alias("survives")),
+               ["file_id", "company", "period"], "left"))
+    fate = (F.when(F.col("company").isNull(), "no_company").when(F.col("period").isNull(), "no_month")
+            .when(~F.array_contains(close, F.col("period")), "other_month")
+            .when(F.col("survives").isNull(), "superseded").otherwise("counted"))
+    return j.groupBy("file_id", fate.alias("fate")).agg(
+        F.sum("n_rows").alias("n_rows"), round2(F.sum("income")).alias("income"), round2(F.sum("ceded")).alias("ceded"),
+        F.sum("n_unread").alias("n_unread"))
+
+
 def aggregate_commissions(m: DataFrame, codes: DataFrame, file_company: DataFrame,
                           statements: DataFrame) -> DataFrame:
     """Per file, company and period: income and ceded rounded to cents and the receipt count.
@@ -191,8 +222,7 @@ def aggregate_commissions(m: DataFrame, codes: DataFrame, file_company: DataFram
            .agg(F.sum("income").alias("income"), F.sum("ceded").alias("ceded"),
                 F.count(F.lit(1)).alias("n_receipts")))
     j = pre.join(codes, "code", "left").join(file_company, "file_id", "left")
-    company = F.when(F.col("layout") == CONSOLIDATED, F.col("company")).otherwise(F.col("route_company"))
-    sales = (j.select("file_id", "priority", company.alias("company"), "period", "income", "ceded", "n_receipts")
+    sales = (j.select("file_id", "priority", _row_company().alias("company"), "period", "income", "ceded", "n_receipts")
              .filter(F.col("company").isNotNull()))
     stm = statements.select("file_id", F.lit(1).alias("priority"), "company", "period", "income", "ceded",
                             "n_receipts")

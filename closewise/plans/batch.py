@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closewise.functions.frames import materialize, union_all
 from closewise.functions.text import fold
 from closewise.operators import audit as A
+from closewise.operators import coverage as CV
 from closewise.operators import headers as H
 from closewise.operators import normalize as NR
 from closewise.operators import notices as N
@@ -205,11 +206,48 @@ class Batch:
     @cached_property
     def statement_only_items(self) -> DataFrame:
         """Items of companies that report only through statements, against a ledger with all later bookings."""
+        figures = R.statement_only_figures(self.statement_amounts, self.commissions)
+        return R.rounded(R.raw_items(figures, self.updated_totals, self.s))
+
+    @cached_property
+    def posted_updates(self) -> DataFrame:
+        """Commission balances of the close booked after the ledger was exported, each once."""
+        updates = R.commission_lines(L.scan_updates(self.inputs.ledger_updates), self.s)
+        return updates.filter(F.array_contains(self.close_periods, F.col("period")))
+
+    @cached_property
+    def updated_totals(self) -> DataFrame:
+        """Ledger totals with all later bookings."""
         booked = ["company", "period", "account", "period_balance"]
         lines = self.ledger_lines.select(*booked).unionByName(
             L.scan_updates(self.inputs.ledger_updates).select(*booked))
-        figures = R.statement_only_figures(self.statement_amounts, self.commissions)
-        return R.rounded(R.raw_items(figures, R.ledger_totals(lines, self.s), self.s))
+        return materialize(R.ledger_totals(lines, self.s))
+
+    @cached_property
+    def restated_items(self) -> DataFrame:
+        """Items of the close against the ledger with all later bookings."""
+        return R.items(R.raw_items(self.merged_close, self.updated_totals, self.s), self.s).select(*R.ITEM_COLUMNS)
+
+    @cached_property
+    def restated_differences(self) -> DataFrame:
+        return R.restated(R.compared(self.merged_close, self.ledger_close, self.s),
+                          R.compared(self.merged_close, self.updated_totals, self.s), self.posted_updates)
+
+    @cached_property
+    def traced_rows(self) -> DataFrame:
+        return S.trace_rows(self.sales_measures, self.company_codes, self.file_company, self.kept_commissions,
+                            self.close_periods)
+
+    @cached_property
+    def missing_reports(self) -> DataFrame:
+        m = self.manifest_of("reconcile")
+        covered = materialize(CV.covered_months(m, self.commissions, self.statement_amounts))
+        return CV.missing_reports(self.inputs.companies, self.inputs.file_routes, m, covered, self.commissions,
+                                  self.ledger_totals, self.close_periods, self.s)
+
+    @cached_property
+    def consolidated_differences(self) -> DataFrame:
+        return CV.compare_consolidated(self.commissions, self.resent_files, self.statement_amounts, self.s)
 
     @cached_property
     def typed_amount_items(self) -> DataFrame:

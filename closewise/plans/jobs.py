@@ -206,6 +206,33 @@ def income_by_business_line(spark, folder, settings=None):
     return _batch(spark, folder, settings).business_lines
 
 
+def restate_close(spark, folder, settings=None):
+    """The close with the balances booked after the ledger's export; returns the items that these change.
+
+    Publishes all restated items and the updates that were posted.
+    """
+    b = _batch(spark, folder, settings)
+    p = Publisher(spark)
+    p.write(b.posted_updates, "posted_updates")
+    p.write(b.restated_items, "restated_items")
+    return b.restated_differences
+
+
+def trace_sales_rows(spark, folder, settings=None):
+    """Every row of the sales files: counted in the close or lost, why, and with how much commission."""
+    return _batch(spark, folder, settings).traced_rows
+
+
+def missing_reports(spark, folder, settings=None):
+    """Companies that still owe a sales file for a month of the close."""
+    return _batch(spark, folder, settings).missing_reports
+
+
+def compare_consolidated(spark, folder, settings=None):
+    """Consolidated commission figures against the brokers' own files."""
+    return _batch(spark, folder, settings).consolidated_differences
+
+
 # ---- validation --------------------------------------------------------------------------
 
 def validate_receipts(spark, folder, settings=None):
