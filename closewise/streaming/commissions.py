@@ -1,13 +1,13 @@
 """Per-company monthly commissions kept current as sales files and statements arrive.
 
-The inbox is read as a stream.  Each micro-batch routes and conforms only the
-files it brings that no earlier batch handled, appends their per-file
+The inbox is read as a stream.  Each micro-batch routes and conforms only new
+files and those of which more rows have landed since, appends their per-file
 commission rows, then recomputes source precedence and the merge for the
-months those rows touch and overwrites just those month partitions of the
-commission table.  A consolidated row that a later individual file covers is
-thereby withdrawn; late files are never dropped.  The landed tables are opened
-anew for each micro-batch, so rows that land while the stream runs are seen.
-A file without any landed rows waits, and later micro-batches try it again.
+months that these files touch, now or before, and overwrites just those month
+partitions of the commission table.  A consolidated row that a later individual
+file covers is thereby withdrawn; late files are never dropped.  The landed
+tables are opened anew for each micro-batch, so rows that land while the stream
+runs are seen, at the latest when the next upload arrives.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from closewise.operators import reconcile as R
 from closewise.plans.batch import Batch
 from closewise.settings import Settings
 from closewise.sources.tables import Inputs
-from closewise.streaming.common import (BATCH, new_files, run_stream, table_path, write_batch_partition)
+from closewise.streaming.common import (BATCH, new_files, recorded_files, run_stream, table_path,
+                                        write_batch_partition)
 
 
 def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs: Callable[[], Inputs], root: str,
@@ -37,10 +38,13 @@ def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs:
         b = Batch(inputs.replace(inbox_files=fresh), settings)
         write_batch_partition(b.commissions, files_path, batch_id)
         kept = b.commissions.schema.add(BATCH, "long")       # holds even if no batch has brought a sales file
+        newest = (recorded_files(spark, batch.schema, seen_path).filter(F.col(BATCH) <= batch_id)
+                  .groupBy("file_id").agg(F.max(BATCH).alias(BATCH)))
         rows = spark.read.schema(kept).parquet(files_path).filter(F.col(BATCH) <= batch_id)
-        periods = rows.filter(F.col(BATCH) == batch_id).select("period").distinct()
-        touched = rows.drop(BATCH).join(periods, "period", "left_semi")
-        merged = R.merged_commissions(R.source_precedence(touched))
+        periods = rows.join(fresh.select("file_id"), "file_id", "left_semi").select("period").distinct()
+        touched = rows.join(newest, ["file_id", BATCH], "left_semi").join(periods, "period", "left_semi").drop(BATCH)
+        # A month that lost all its rows keeps one without a company, so that its partition is replaced too.
+        merged = periods.join(R.merged_commissions(R.source_precedence(touched)), "period", "left")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(out_path))
 
@@ -49,6 +53,6 @@ def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs:
 
 def current_commissions(spark: SparkSession, root: str) -> DataFrame:
     """The commission table as it stands: one row per company and month."""
-    t = spark.read.parquet(table_path(root, "commissions"))
+    t = spark.read.parquet(table_path(root, "commissions")).filter(F.col("company").isNotNull())
     return t.select("company", F.col("period").cast("date").alias("period"), "income", "ceded", "n_receipts",
                     "n_files")

@@ -1,4 +1,4 @@
-"""Streams take up files whose rows land later than their inbox row."""
+"""Streams take up files whose rows land later than their inbox row, all at once or in parts."""
 
 import os
 
@@ -17,7 +17,8 @@ def test_late_rows_are_taken_up(spark, data_dir, tmp_path, start, current, batch
     folder, landing = os.path.join(data_dir, "sf0.001"), str(tmp_path / "landing")
     inputs = Inputs.load(spark, folder)
     last = inputs.inbox_files.agg(F.max("file_id")).first()[0]
-    early = inputs.replace(sheet_rows=inputs.sheet_rows.filter("file_id % 2 = 0"))
+    # At first, even files have all their rows, every third of the others has its first 20, and the rest have none.
+    early = inputs.replace(sheet_rows=inputs.sheet_rows.filter("file_id % 2 = 0 OR file_id % 3 = 0 AND row_no < 20"))
     for files, landed in ((inputs.inbox_files.filter(F.col("file_id") < last), early), (inputs.inbox_files.filter(F.col("file_id") == last), inputs)):
         files.coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(inputs.inbox_files.schema).parquet(landing)
