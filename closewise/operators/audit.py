@@ -40,10 +40,6 @@ def _counted(df: DataFrame, column: str, k: int) -> DataFrame:
     return side_by_side(df.agg(F.count(F.lit(1)).alias("n")), _lowest(df, column, k))
 
 
-def _first_k(values: Column, k: int) -> Column:
-    return F.slice(F.array_sort(values), 1, k)
-
-
 def _status(bad: Column, level: str) -> Column:
     return F.when(bad, F.lit(level)).otherwise(F.lit("pass"))
 
@@ -167,9 +163,8 @@ def periods(items: DataFrame, expected: Column) -> DataFrame:
 
 def company_periods(items: DataFrame, expected: Column) -> DataFrame:
     per = items.groupBy("company").agg(F.array_sort(F.collect_set("period")).alias("ps"))
-    a = per.agg(F.coalesce(F.bool_and(F.col("ps") == F.array_sort(expected)), F.lit(True)).alias("all_exact"),
-                F.count_if(F.size("ps") == 1).alias("n_single"),
-                _first_k(F.collect_list(F.when(F.size("ps") == 1, F.col("company"))), 5).alias("ex"))
+    a = side_by_side(per.agg(F.coalesce(F.bool_and(F.col("ps") == F.array_sort(expected)), F.lit(True)).alias("all_exact")),
+                     _counted(per.filter(F.size("ps") == 1), "company", 5).withColumnRenamed("n", "n_single"))
     ok = _row(a.filter("all_exact"), "periods", "company_periods", F.lit("pass"), F.lit(0),
               detail=F.lit("every company covers the expected months"))
     warn = _row(a.filter(~F.col("all_exact") & (F.col("n_single") > 0)), "periods", "company_periods",

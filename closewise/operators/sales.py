@@ -88,27 +88,31 @@ def period_value(cells: Column, pos: Column) -> Column:
     return cell(cells, pos)
 
 
-def period_of(v: Column, kind: Column, default_year: int) -> Column:
-    """Accounting month of a raw cell `v` (a column reference) under the file's month rule."""
+def period_of(v: Column, kind: Column, years: tuple[int, ...]) -> Column:
+    """Accounting month of a raw cell `v` (a column reference) under the file's month rule.
+
+    `years` holds the year that each bare month number stands for.
+    """
     slash = r"(?U)^\s*([0-9]{4})/([0-9]{1,2})\s*$"
     sy = F.regexp_extract(v, slash, 1).try_cast("int")
     sm = F.regexp_extract(v, slash, 2).try_cast("int")
     num = F.when(v.rlike(r"(?U)^\s*[0-9]+\s*$"), strip(v).try_cast("int"))
+    year = F.element_at(F.array(*[F.lit(y) for y in years]), num)
     return (F.when(kind.isin("first", "date", "fallback"), month_start(parse_date(v)))
             .when(kind == "slash", F.when(sm.between(1, 12), F.make_date(sy, sm, F.lit(1))))
-            .when(kind == "number", F.when(num.between(1, 12), F.make_date(F.lit(default_year), num, F.lit(1)))))
+            .when(kind == "number", F.when(num.between(1, 12), F.make_date(year, num, F.lit(1)))))
 
 
-def derive_period(sales: DataFrame, rules: DataFrame, default_year: int) -> DataFrame:
+def derive_period(sales: DataFrame, rules: DataFrame, years: tuple[int, ...]) -> DataFrame:
     """(file_id, row_no, source, period) for every sales data row."""
     j = (sales.select("file_id", "row_no", "cells").join(rules, "file_id", "left")
          .select("file_id", "row_no", "period_kind", "period_header",
                  period_value(F.col("cells"), F.col("period_pos")).alias("_pv")))
     return j.select("file_id", "row_no", F.col("period_header").alias("source"),
-                    period_of(F.col("_pv"), F.col("period_kind"), default_year).alias("period"))
+                    period_of(F.col("_pv"), F.col("period_kind"), years).alias("period"))
 
 
-def measures(sales: DataFrame, rules: DataFrame, default_year: int, read_typed: bool = False) -> DataFrame:
+def measures(sales: DataFrame, rules: DataFrame, years: tuple[int, ...], read_typed: bool = False) -> DataFrame:
     """Row-level income, ceded, company code, product and period of every sales data row.
 
     Amounts typed as text count as 0, or with `read_typed` with their value.
@@ -135,7 +139,7 @@ def measures(sales: DataFrame, rules: DataFrame, default_year: int, read_typed:
         F.nullif(strip(F.col("_product")), F.lit("")).alias("product"),
         F.col("_income").cast(MONEY).alias("income"),
         ceded.cast(MONEY).alias("ceded"), "n_unread",
-        period_of(F.col("_pv"), F.col("period_kind"), default_year).alias("period"))
+        period_of(F.col("_pv"), F.col("period_kind"), years).alias("period"))
 
 
 def company_codes(companies: DataFrame) -> DataFrame:

@@ -116,11 +116,11 @@ class Batch:
 
     @cached_property
     def derive_period(self) -> DataFrame:
-        return S.derive_period(self.sales_rows, self.period_rules, self.s.default_year)
+        return S.derive_period(self.sales_rows, self.period_rules, self.s.years)
 
     @cached_property
     def sales_measures(self) -> DataFrame:
-        return S.measures(self.sales_rows, self.period_rules, self.s.default_year)
+        return S.measures(self.sales_rows, self.period_rules, self.s.years)
 
     @cached_property
     def company_codes(self) -> DataFrame:
@@ -252,7 +252,7 @@ class Batch:
     @cached_property
     def typed_amount_items(self) -> DataFrame:
         """Items of the close as it is and with amounts read that sales files hold as text."""
-        read = S.measures(self.sales_rows, self.period_rules, self.s.default_year, read_typed=True)
+        read = S.measures(self.sales_rows, self.period_rules, self.s.years, read_typed=True)
         commissions = S.aggregate_commissions(read, self.company_codes, self.file_company, self.statement_amounts)
         merged = R.merged_commissions(R.source_precedence(materialize(commissions)))
         after = merged.filter(F.array_contains(self.close_periods, F.col("period")))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 class Settings:
     # Months of the close, as first days of month.
     close_periods: tuple[dt.date, ...] = (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
-    # Year given to a bare month number in a sales file; the year of the close if none is set.
+    # Year of a bare month number in a sales file that is no month of the close; the close's last year if none is set.
     default_year: int | None = None
     # Months a commission statement's first and second amount belong to.
     statement_periods: tuple[dt.date, dt.date] = (dt.date(2026, 1, 1), dt.date(2026, 2, 1))
@@ -37,6 +37,12 @@ class Settings:
         if self.default_year is None:
             object.__setattr__(self, "default_year", max(self.close_periods).year)
 
+    @property
+    def years(self) -> tuple[int, ...]:
+        """The year that a bare month number stands for, January to December."""
+        of_close = {p.month: p.year for p in self.close_periods}
+        return tuple(of_close.get(m, self.default_year) for m in range(1, 13))
+
     @property
     def close_end(self) -> dt.date:
         """First day after the last month of the close."""

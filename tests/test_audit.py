@@ -77,3 +77,116 @@ def test_examples_are_the_lowest_of_all(spark):
     assert (alone.n, alone.examples) == (12, ["C01", "C02", "C03", "C04", "C05"])
     none = A.outliers(items.filter("id < 3"), Settings()).first()
     assert (none.n, none.examples, none.status) == (0, [], "pass")
+
+
+def _only(df):
+    """Status, number and examples of the single row of a check."""
+    (r,) = df.collect()
+    return r.status, r.n, r.examples
+
+
+def _manifest(spark, *rows):
+    return spark.createDataFrame(rows, "file_id long, layout string, status string, file_name string")
+
+
+def test_sales_files_that_could_not_be_read(spark):
+    rows = [(1, "L2", "ok", "a.xlsx"), (2, "L3", "unreadable", "b.xlsx"), (3, "statement", "unreadable", "c.pdf"),
+            (10, "L1", "no_sheet", "d.xlsx"), (4, "ledger", "unreadable", "e.xlsx"), (5, None, "unrouted", "f.xlsx")]
+    assert _only(A.failed_sources(_manifest(spark, *rows))) == ("error", 3, ["2", "3", "10"])
+    assert _only(A.failed_sources(_manifest(spark, rows[0]))) == ("pass", 0, [])
+
+
+def test_sales_files_without_receipts_for_the_close(spark):
+    files = _manifest(spark, (1, "L2", "ok", "a.xlsx"), (2, "L2", "ok", "b.xlsx"), (3, "L2", "ok", "c.xlsx"),
+                      (4, None, "unrouted", "d.xlsx"), (5, "statement", "ok", "e.PDF"), (6, "ledger", "ok", "f.xlsx"),
+                      (7, "L2", "unreadable", "g.xlsx"), (8, "skip", "skipped", "h.xlsx"))
+    sums = spark.createDataFrame([(1, JAN, 5), (2, dt.date(2025, 12, 1), 5), (3, FEB, 0)], "file_id long, period date, n_receipts long")
+    close = F.array(F.lit(JAN), F.lit(FEB))
+    assert _only(A.empty_sources(files, sums, close, 3)) == ("pass", 3, ["2", "3", "4"])
+    assert _only(A.empty_sources(files, sums, close, 2)) == ("warning", 3, ["2", "3", "4"])
+
+
+def test_items_exist(spark):
+    assert _only(A.has_items(_good(spark))) == ("pass", 4, [])
+    assert _only(A.has_items(_good(spark).limit(0))) == ("error", 0, [])
+
+
+def test_ledger_companies_without_statistics(spark):
+    ledger = spark.createDataFrame([("Alfa",), ("Beta",), ("Delta",), ("Casa",)], "company string")
+    assert _only(A.ledger_only(_good(spark), ledger)) == ("pass", 2, ["Casa", "Delta"])
+    assert _only(A.ledger_only(_good(spark), ledger.limit(0))) == ("pass", 0, [])
+
+
+def test_companies_in_a_single_month(spark):
+    close = F.array(F.lit(JAN), F.lit(FEB))
+    one = _good(spark).filter("id <> 4")
+    assert _only(A.company_periods(one, close)) == ("warning", 1, ["Beta"])
+    more = one.withColumn("company", F.explode(F.array(*[F.concat("company", F.lit(str(i))) for i in range(6)])))
+    assert _only(A.company_periods(more, close)) == ("warning", 6, ["Beta0", "Beta1", "Beta2", "Beta3", "Beta4"])
+    assert _only(A.company_periods(one.limit(0), close)) == ("pass", 0, [])
+
+
+def test_receipt_files_that_could_not_be_validated(spark):
+    files = _manifest(spark, (1, "receipt", "ok", "a"), (2, "receipt", "no_sheet", "b"))
+    assert _only(A.failed_validation(files)) == ("error", 1, ["2"])
+    assert _only(A.failed_validation(files.filter("file_id = 1"))) == ("pass", 0, [])
+
+
+def _cards(spark, *rows):
+    return spark.createDataFrame(rows, "file_id long, n_rows long, n_errors long, n_warnings long")
+
+
+def test_small_receipt_files(spark):
+    got = A.record_volume(_cards(spark, (1, 0, 0, 0), (2, 9, 0, 0), (3, 10, 0, 0)), Settings()).collect()
+    assert sorted((r.subject, r.status, r.n) for r in got) == [("1", "error", 0), ("2", "warning", 9)]
+    assert _only(A.record_volume(_cards(spark, (3, 10, 0, 0), (4, 30, 0, 0)), Settings())) == ("pass", 40, [])
+
+
+def test_finding_totals(spark):
+    cards = _cards(spark, (1, 10, 2, 1), (2, 10, 3, 4))
+    totals = lambda e, w: {r.check: (r.status, r.n) for r in A.finding_totals(
+        spark.createDataFrame([(e, w)], "n_errors long, n_warnings long"), cards).collect()}
+    assert totals(5, 5) == {"error_totals": ("pass", 0), "warning_totals": ("pass", 0)}
+    assert totals(3, 6) == {"error_totals": ("error", 2), "warning_totals": ("warning", 1)}
+
+
+def test_rule_coverage_needs_more_than_its_share(spark):
+    def checks(*rules):
+        fired = spark.createDataFrame([(r,) for r in (*rules, *rules)], "rule int")
+        rows = A.rule_coverage(fired, Settings()).collect()
+        return [int(r.subject) for r in rows if r.check == "rule_fired"], {r.check: r for r in rows if r.check != "rule_fired"}
+    fired, rest = checks(*range(1, 14))
+    assert sorted(fired) == list(range(1, 14)) and rest["rule_coverage"].status == "pass"
+    assert rest["rules_not_fired"].examples == [str(r) for r in range(14, 21)]
+    assert checks(*range(1, 13))[1]["rule_coverage"].status == "warning"        # 12 of 20 are just the share
+    assert "rules_not_fired" not in checks(*range(1, 21))[1]
+
+
+def test_repairs_keep_rows_and_stay_few(spark):
+    cards = _cards(spark, (1, 10, 0, 0), (2, 10, 0, 0), (3, 0, 0, 0), (4, 5, 0, 0))
+    applied = spark.createDataFrame([(1, "applied", 15), (1, "applied", 6), (2, "applied", 20), (2, "remaining", 9), (3, "applied", 1)],
+                                    "file_id long, outcome string, n long")
+    volume = A.correction_volume(cards, applied)
+    assert [(r.subject, r.status, r.n) for r in volume.collect()] == [("1", "warning", 21)]
+    after = spark.createDataFrame([(1, 10), (2, 9)], "file_id long, n_rows long")
+    kept = {r.subject: (r.status, r.n) for r in A.rows_preserved(cards, after, volume).collect()}
+    assert kept == {"1": ("pass", 10), "2": ("error", 9), "4": ("error", 0)}
+    assert _only(A.rows_preserved(cards.filter("n_rows = 0"), after, volume.limit(0))) == ("pass", 0, [])
+
+
+def test_notices_reach_every_broker_and_say_something(spark):
+    notices = spark.createDataFrame([(1, "Alfa", True, "Incidencias en su fichero", "text"), (2, "Beta", False, "Todo", "text"),
+                                     (3, "Alfa", True, "Aviso", " "), (4, "Casa", True, "", None)],
+                                    "file_id long, broker string, has_issues boolean, subject string, body string")
+    needing = spark.createDataFrame([("Alfa",), ("Beta",), ("Beta",)], "broker string")
+    assert _only(A.notice_coverage(needing, notices)) == ("warning", 1, ["Beta"])
+    assert _only(A.notice_coverage(needing.filter("broker = 'Alfa'"), notices)) == ("pass", 0, [])
+    found = sorted((r.check, r.subject, r.status, r.n) for r in A.notice_content(notices).collect())
+    assert found == [("notice_body", None, "error", 2), ("notice_subject", "3", "warning", 1)]
+    clean = A.notice_content(notices.filter("file_id < 3")).collect()
+    assert sorted((r.check, r.status, r.n) for r in clean) == [("notice_body", "pass", 0), ("notice_subject", "pass", 0)]
+
+
+def test_suites_are_counted(spark):
+    checks = spark.createDataFrame([("x", "pass"), ("x", "warning"), ("x", "error"), ("x", "pass"), ("y", "pass")], "suite string, status string")
+    assert sorted(map(tuple, A.suite_summary(checks).collect())) == [("x", 4, 2, 1, 1), ("y", 1, 1, 0, 0)]

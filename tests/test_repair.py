@@ -53,3 +53,15 @@ def test_repair_is_idempotent_for_clean_output(spark):
     rep2 = RP.repair(_rows(spark, again_cells), "X0000000T")
     applied = [r for r in RP.changes(rep2).collect() if r.outcome == "applied"]
     assert applied == []
+
+
+def test_commission_identity_is_restored(spark):
+    # Made-up receipts: a gross commission that is off, one off by a cent only, and one typed as text that is off.
+    cells = [(["Eva", "X0000000T", "10", "8", "1", "2026-01-05", None], "ssnnnd-"),
+             (["Fia", "X0000000T", "9.01", "8", "1", "2026-01-05", None], "ssnnnd-"),
+             (["Gil", "X0000000T", "1.234,56", "1000", "200.25", "2026-01-05", None], "sssnnd-")]
+    rep = RP.repair(_rows(spark, cells), "X0000000T")
+    found = {r.row_no: r for r in RP.fix_rows(RP.changes(rep), "fix_commission_identity").collect()}
+    assert {n: (r.old_value, r.new_value, r.outcome) for n, r in found.items()} == {
+        1: ("10", "9", "applied"), 3: ("1234.56", "1200.25", "applied")}
+    assert [r.commission_gross for r in RP.repaired_receipts(rep).orderBy("row_no").collect()] == ["9", "9.01", "1200.25"]
