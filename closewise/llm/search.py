@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +44,7 @@ class Index:
     """Postings of one shard, sorted by term and document."""
 
     def __init__(self, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], mean_length: float):
+        """Takes the terms of each document and how often each occurs, and empties `found` to save memory."""
         size = np.array([n.sum() for _, n in found], dtype=np.float64)
         # Documents with the same common words next to each other make the bounds of blocks tight.
         some, counts = np.unique(np.concatenate([t for t, _ in found[:1000]]), return_counts=True)
@@ -55,16 +55,20 @@ class Index:
         self.row = np.r_[0, np.cumsum(n_terms)]
         term = np.concatenate([found[i][0] for i in order])
         self.times, self.damping = np.concatenate([found[i][1] for i in order]).astype(np.int32), K1 * (1 - B + B * size[order] / mean_length)
+        found.clear()
         by_term = np.argsort(term, kind="stable")
         term = term[by_term]
         new = np.r_[True, term[1:] != term[:-1]][:len(term)]
         self.terms, self.first = term[new], np.r_[np.flatnonzero(new), len(term)]
         self.docs = np.diff(self.first)
         self.word = np.empty(len(term), dtype=np.int32)         # of each document in turn, as a place in `terms`
-        self.word[by_term] = np.cumsum(new) - 1
-        self.doc, times = np.repeat(np.arange(len(ids)), n_terms)[by_term], self.times[by_term]
-        self.part = (times * (K1 + 1) / (times + self.damping[self.doc])).astype(np.float32)
-        self.most = np.maximum.reduceat(self.part, self.first[:-1]) if len(term) else self.part
+        self.word[by_term] = np.cumsum(new, dtype=np.int32) - 1
+        del term, new
+        self.doc = np.repeat(np.arange(len(ids), dtype=np.int32), n_terms)[by_term]
+        self.part = self.times[by_term].astype(np.float32)
+        del by_term
+        self.part *= np.float32(K1 + 1) / (self.part + self.damping.astype(np.float32)[self.doc])
+        self.most = np.maximum.reduceat(self.part, self.first[:-1]) if len(self.part) else self.part
 
         # Terms of every tenth document or more have a row with a column for each document ...
         self.full, full = self._numbered(self.docs * 10 >= len(ids))
@@ -187,8 +191,8 @@ def search_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> D
         """Indexes the documents of a shard, which come first, and then answers its queries as they come."""
         ids, found, index = [], [], None
         for batch in batches:
-            asks = batch.filter(pc.is_null(batch.column("text")))
-            docs = batch.filter(pc.is_valid(batch.column("text")))
+            n_docs = batch.num_rows - batch.column("text").null_count
+            docs, asks = batch.slice(0, n_docs), batch.slice(n_docs)
             for doc, text in zip(docs.column("id").to_pylist(), docs.column("text")):
                 term, times = terms(text.as_py())
                 if len(term):
