@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from closewise.plans import jobs
 from closewise.sources.published import PIECE_ROWS, Publisher
 
 
@@ -30,3 +31,14 @@ def test_one_file_for_each_partition(spark, many_tasks, tmp_path):
     assert published.write(rows.unionByName(long_sheet), "receipts", ["file_id"]).count() == 603
     files = parquet_files(published.path("receipts"))
     assert sum(files.values()) - files[published.path("receipts/file_id=7")] == 3
+
+
+def test_repaired_receipts_have_one_file_for_each_partition(spark, many_tasks, sf0001, tmp_path):
+    before = spark.conf.get("spark.closewise.outputDir")
+    spark.conf.set("spark.closewise.outputDir", str(tmp_path))
+    try:
+        jobs.repair_receipts(spark, sf0001)
+    finally:
+        spark.conf.set("spark.closewise.outputDir", before)
+    files = parquet_files(glob.glob(str(tmp_path / "*" / "repaired_receipts"))[0])
+    assert files and set(files.values()) == {1}
