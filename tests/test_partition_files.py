@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from closewise.plans import jobs
 from closewise.sources.published import PIECE_ROWS, Publisher
+from closewise.sources.tables import Inputs
+from closewise.streaming.receipts import merge_landed_rows
 
 
 @pytest.fixture
@@ -42,3 +44,11 @@ def test_repaired_receipts_have_one_file_for_each_partition(spark, many_tasks, s
         spark.conf.set("spark.closewise.outputDir", before)
     files = parquet_files(glob.glob(str(tmp_path / "*" / "repaired_receipts"))[0])
     assert files and set(files.values()) == {1}
+
+
+def test_merged_receipts_have_one_file_for_each_partition(spark, many_tasks, sf0001, tmp_path):
+    inputs = Inputs.load(spark, sf0001)
+    merge_landed_rows(spark, inputs.sheet_rows, inputs, str(tmp_path), 0)
+    for table in ("landed_rows", "receipts"):
+        files = parquet_files(str(tmp_path / table))
+        assert files and set(files.values()) == {1}
