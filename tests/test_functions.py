@@ -103,3 +103,10 @@ def test_edge_space(spark):
     vals = [" a", "a\t", "a ", "a b", "", None]
     assert _one(spark, vals, has_edge_space) == [True, True, True, False, False, None]
     assert _one(spark, [" x\t"], strip) == ["x"]
+
+
+def test_white_space_is_the_same_in_all_text_functions(spark):
+    from closewise.functions.text import WHITE_SPACE, has_edge_space, strip
+    chars = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "c string")
+    row = chars.select("c", has_edge_space(F.col("c")).alias("edge"), strip(F.concat("c", F.lit("a b"), "c")).alias("t"))
+    assert {r.c for r in row.collect() if r.edge} == {r.c for r in row.collect() if r.t == "a b"} == set(WHITE_SPACE)

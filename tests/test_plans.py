@@ -1,5 +1,7 @@
 """Plan checks: receipts and sales rows stay in native expressions, no cartesian products."""
 
+import re
+
 import pytest
 
 from closewise.plans.batch import Batch
@@ -45,3 +47,18 @@ def test_repeated_rows_are_dropped_after_choosing_the_sheet(spark):
                                    "file_id bigint, pipeline string, layout string, sheet string, header_row int")
     assert sorted(r.row_no for r in routing.data_rows(rows, sheets).collect()) == [1, 2]
     assert [r.header for r in routing.header_rows(rows, sheets).collect()] == [["x"]]
+
+
+def test_rules_look_at_each_receipt_once(spark, sf0001):
+    checks = Batch.load(spark, sf0001).checks
+    plan = checks._jdf.queryExecution().executedPlan().toString()
+    assert {"n_ws", "f8", "bad_date_pos"} <= set(checks.columns) and "lambdafunction" not in plan
+
+
+def test_joins_for_headers_and_lookups_move_no_other_rows(batch):
+    from closewise.operators import routing
+    from closewise.sources import lookups
+    for df, column in ((routing.header_rows(batch.rows, batch.sheets), "row_no"),
+                       (lookups.product_lookup(batch.rows, batch.lookup_columns), "sheet")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"\b(In|EqualTo)\({column},", plan), plan
