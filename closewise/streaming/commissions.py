@@ -21,7 +21,7 @@ from closewise.operators import reconcile as R
 from closewise.plans.batch import Batch
 from closewise.settings import Settings
 from closewise.sources.tables import Inputs
-from closewise.streaming.common import (BATCH, new_files, recorded_files, run_stream, table_path,
+from closewise.streaming.common import (BATCH, landed_of, new_files, recorded_files, run_stream, table_path,
                                         write_batch_partition)
 
 
@@ -35,7 +35,7 @@ def commission_stream(spark: SparkSession, inbox_stream: DataFrame, load_inputs:
     def process(batch: DataFrame, batch_id: int) -> None:
         inputs = load_inputs()
         fresh = new_files(spark, batch, inputs, seen_path, batch_id)
-        b = Batch(inputs.replace(inbox_files=fresh), settings)
+        b = Batch(landed_of(inputs, fresh), settings)
         write_batch_partition(b.commissions, files_path, batch_id)
         kept = b.commissions.schema.add(BATCH, "long")       # holds even if no batch has brought a sales file
         newest = (recorded_files(spark, batch.schema, seen_path).filter(F.col(BATCH) <= batch_id)

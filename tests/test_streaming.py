@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closewise.plans import jobs
 from closewise.sources.tables import Inputs
 from closewise.streaming.commissions import commission_stream, current_commissions
+from closewise.streaming.common import landed_of
 from closewise.streaming.scorecards import current_scorecards, scorecard_stream
 
 
@@ -25,3 +26,12 @@ def test_late_rows_are_taken_up(spark, data_dir, tmp_path, start, current, batch
         start(spark, stream, lambda: landed, str(tmp_path / "tables"), str(tmp_path / "checkpoint"))
     want = batch(spark, folder)
     assert sorted(map(tuple, current(spark, str(tmp_path / "tables")).select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_micro_batch_reads_only_rows_of_its_files(spark, data_dir):
+    inputs = Inputs.load(spark, os.path.join(data_dir, "sf0.001"))
+    some = inputs.inbox_files.filter("file_id % 5 = 0")
+    got = landed_of(inputs, some)
+    for name in ("sheet_rows", "statement_lines"):
+        assert getattr(got, name).count() == getattr(inputs, name).filter("file_id % 5 = 0").count()
+        assert getattr(got, name).filter("file_id % 5 <> 0").isEmpty()
