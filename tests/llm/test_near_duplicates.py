@@ -45,6 +45,26 @@ def corpus():
     return rows + [(len(rows) + i, t) for i, t in enumerate(odd)]
 
 
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_large_families_equal_comparing_all_pairs(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(near_duplicates, "LARGE_FAMILY", 2)
+    rows = corpus()
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links)
+           for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()}
+    assert got == expected(rows, width, percent)
+
+
+def test_a_common_phrase_makes_no_large_family(spark, monkeypatch):
+    """Made-up documents that have only one sentence in common are not all compared with one another."""
+    monkeypatch.setattr(near_duplicates, "LARGE_FAMILY", 20)
+    compared, deal = [], near_duplicates._deal
+    monkeypatch.setattr(near_duplicates, "_deal", lambda members, size: compared.append(members) or deal(members, size))
+    rng = random.Random(8)
+    rows = [(i, " ".join(["all rights are reserved by us"] + [f"w{rng.randrange(10 ** 6)}" for _ in range(60)])) for i in range(3000)]
+    similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert max([r["count"] for r in compared[0].groupBy("component").count().collect()], default=0) <= 20
+
+
 @pytest.mark.parametrize("width, percent, block", [(3, 90, None), (5, 80, None), (3, 90, 300)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, width, percent, block):
     if block:
