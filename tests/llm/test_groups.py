@@ -91,6 +91,17 @@ def test_search_equals_scoring_every_document(spark, data_dir, monkeypatch):
     assert search_documents(docs.limit(0), queries).count() == 0
 
 
+def test_queries_are_sent_once_for_each_task(spark, monkeypatch):
+    """However many shards the documents fill, the shuffled rows are the documents and each task's queries."""
+    monkeypatch.setattr("closewise.llm.search.SHARD_BYTES", 100)
+    docs = spark.createDataFrame([(i, f"word{i % 50} other{i % 7} more{i}") for i in range(600)], "doc_id long, text string")
+    sent, deal = [], type(docs).repartitionById
+    monkeypatch.setattr(type(docs), "repartitionById", lambda df, *a: sent.append(df) or deal(df, *a))
+    found = search_documents(docs, docs.where("doc_id < 10").withColumnRenamed("doc_id", "query_id"), 3)
+    assert found.where("rank = 1 and query_id = doc_id").count() == 10
+    assert sent[0].count() == 600 + 10 * spark.sparkContext.defaultParallelism
+
+
 def test_documents_without_id_are_drawn_one_by_one(spark):
     df = spark.createDataFrame([(None, f"text {i:03}", "s") for i in range(400)], "doc_id long, text string, source string")
     copies = Counter(r.text for r in mix_sources(df).collect())
